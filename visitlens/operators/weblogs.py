@@ -75,9 +75,13 @@ def domain_bags(logs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Visits are first counted per (group, domain), so the shuffle carries one row per
     distinct domain of a group rather than one per visit, and a very active user's
-    bag is expanded from its counts only at the end.
+    bag is expanded from its counts only at the end. On a stream, which allows one
+    aggregation, domains are collected directly into a running bag.
     """
     visits = explode_visits(logs, keys).where(F.col("domain").isNotNull())
+    if logs.isStreaming:
+        # A stream keeps one aggregation state per group; bags grow as visits arrive.
+        return visits.groupBy(*keys).agg(F.array_sort(F.collect_list("domain")).alias("domains"))
     counted = visits.groupBy(*keys, "domain").agg(F.count("*").alias("_n"))
     grouped = counted.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("domain", "_n"))).alias("_counts")
