@@ -142,3 +142,53 @@ def web_category_counts(logs: DataFrame, categories: DataFrame) -> DataFrame:
     return joined.groupBy(
         "uid", F.concat(F.lit("web_"), F.col("category")).alias("web_category")
     ).agg(F.count("*").alias("n"))
+
+
+def label_domain_relevance(labelled_logs: DataFrame, k: int = 50) -> DataFrame:
+    """Per gender-age label, its ``k`` most characteristic domains, ranked 1..k.
+
+    For label L and domain d: ``a`` visits to d in rows labelled L, ``n`` all visits
+    to d and ``A`` all visits in rows labelled L; relevance is ``a * a / (n * A)``.
+    Counts are aggregated to one row per (label, domain) before any join; the
+    per-label totals have one row per label and are broadcast once their size is
+    checked; the ranking spreads each label over sub-groups (see ``top_k_per_group``).
+    """
+    from visitlens.operators.common import relevance, top_k_per_group
+
+    visits = explode_visits(labelled_logs, ["gender_age"]).where(
+        F.col("gender_age").isNotNull() & F.col("domain").isNotNull()
+    )
+    counts = visits.groupBy("gender_age", "domain").agg(F.count("*").alias("_label_visits"))
+    per_domain = counts.groupBy("domain").agg(F.sum("_label_visits").alias("_domain_visits"))
+    per_label = broadcast_if_small(
+        counts.groupBy("gender_age").agg(F.sum("_label_visits").alias("_label_total"))
+    )
+    scored = counts.join(per_domain, "domain").join(per_label, "gender_age").select(
+        "gender_age",
+        "domain",
+        relevance(F.col("_label_visits"), F.col("_domain_visits"), F.col("_label_total")).alias("relevance"),
+    )
+    ranked = top_k_per_group(
+        scored,
+        ["gender_age"],
+        [F.col("relevance").desc(), F.col("domain").asc()],
+        k,
+        spread_cols=["domain"],
+    )
+    return ranked.select("gender_age", F.col("rank").cast("int").alias("rank"), "domain", "relevance")
+
+
+def approx_distinct_visitors(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct users per domain (HyperLogLog++, relative error ``rsd``)."""
+    return visits.groupBy("domain").agg(F.approx_count_distinct("uid", rsd).alias("users"))
+
+
+def most_visited_domains(visits: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most visited domains with their visit counts, ties by domain.
+
+    One pass: visits are counted per domain with map-side partial aggregation and the
+    top ``k`` are taken per partition before a final merge of at most ``k`` rows each.
+    The counts are exact, which is within any error bound asked of an estimate.
+    """
+    counts = visits.groupBy("domain").agg(F.count("*").alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col("domain").asc()).limit(k)

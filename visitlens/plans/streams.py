@@ -27,7 +27,7 @@ from visitlens.plans.shop import (
     HOURLY_SALES_METRICS_SQL,
     ROUTE_SHOP_EVENTS_SQL,
 )
-from visitlens.plans.weblogs import VALID_VISITS_SQL
+from visitlens.plans.weblogs import _VALID_VISITS_SQL
 from visitlens.session import fresh_path
 from visitlens.sources import schemas
 from visitlens.sources.messages import kafka_writer_options
@@ -197,12 +197,12 @@ HOURLY_SALES_BY_CATEGORY_STREAM_SQL = HOURLY_SALES_BY_CATEGORY_SQL
 ROUTE_SHOP_EVENTS_STREAM_SQL = ROUTE_SHOP_EVENTS_SQL
 USER_ITEM_COUNTS_STREAM_SQL = USER_ITEM_COUNTS_SQL
 
-DOMAIN_VISITS_STREAM_SQL = VALID_VISITS_SQL + """
+DOMAIN_VISITS_STREAM_SQL = _VALID_VISITS_SQL + """
 SELECT domain, CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT uid) AS BIGINT) AS users
 FROM valid GROUP BY domain
 """
 
-RUNNING_DOMAIN_BAGS_STREAM_SQL = VALID_VISITS_SQL + """
+RUNNING_DOMAIN_BAGS_STREAM_SQL = _VALID_VISITS_SQL + """
 SELECT uid, coalesce(list(domain ORDER BY domain) FILTER (WHERE domain IS NOT NULL), []::VARCHAR[]) AS domains
 FROM elements GROUP BY uid
 """

@@ -77,12 +77,12 @@ valid AS (SELECT uid, ts AS "timestamp", domain FROM elements
   WHERE uid IS NOT NULL AND ts IS NOT NULL AND domain IS NOT NULL)
 """
 
-VALID_VISITS_SQL = _ELEMENTS_SQL.format(keys="uid", table="weblogs")
+_VALID_VISITS_SQL = _ELEMENTS_SQL.format(keys="uid", table="weblogs")
 
-FLATTEN_VISITS_SQL = VALID_VISITS_SQL + "SELECT uid, \"timestamp\", domain FROM valid"
+FLATTEN_VISITS_SQL = _VALID_VISITS_SQL + "SELECT uid, \"timestamp\", domain FROM valid"
 
 WEBLOG_REJECTS_SQL = (
-    VALID_VISITS_SQL
+    _VALID_VISITS_SQL
     + """
 SELECT uid, NULL::VARCHAR AS url, NULL::BIGINT AS "timestamp", 'no_visits' AS reason
 FROM weblogs WHERE visits IS NULL OR len(visits) = 0
@@ -94,7 +94,7 @@ FROM elements WHERE uid IS NULL OR ts IS NULL OR domain IS NULL
 )
 
 USER_DAILY_ACTIVITY_SQL = (
-    VALID_VISITS_SQL
+    _VALID_VISITS_SQL
     + """
 SELECT uid, strftime(make_timestamp("timestamp" * 1000), '%Y%m%d') AS day,
   CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT domain) AS BIGINT) AS domains
@@ -103,7 +103,7 @@ FROM valid GROUP BY ALL
 )
 
 WEEKDAY_HOUR_VISITS_SQL = (
-    VALID_VISITS_SQL
+    _VALID_VISITS_SQL
     + """
 SELECT CAST(isodow(make_timestamp("timestamp" * 1000)) AS INTEGER) AS weekday,
   CAST(hour(make_timestamp("timestamp" * 1000)) AS INTEGER) AS hour,
@@ -113,7 +113,7 @@ FROM valid GROUP BY ALL
 )
 
 UNCATEGORISED_DOMAINS_SQL = (
-    VALID_VISITS_SQL
+    _VALID_VISITS_SQL
     + """
 SELECT domain, CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT uid) AS BIGINT) AS users
 FROM valid WHERE domain NOT IN (SELECT domain FROM domain_cats) GROUP BY domain
@@ -121,7 +121,7 @@ FROM valid WHERE domain NOT IN (SELECT domain FROM domain_cats) GROUP BY domain
 )
 
 DOMAIN_CATEGORY_TRAFFIC_DAILY_SQL = (
-    VALID_VISITS_SQL
+    _VALID_VISITS_SQL
     + """
 SELECT strftime(make_timestamp(v."timestamp" * 1000), '%Y%m%d') AS day, c.category,
   CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT v.uid) AS BIGINT) AS users
@@ -144,3 +144,37 @@ SELECT uid, date, list(domain ORDER BY domain) AS domains
 FROM elements WHERE domain IS NOT NULL GROUP BY uid, date
 """
 )
+
+
+def label_domain_relevance(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The domains most characteristic of each gender-age label."""
+    return ops.label_domain_relevance(_logs(spark, data_dir, "labelled_weblogs"), k)
+
+
+def approx_distinct_visitors_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per domain."""
+    return ops.approx_distinct_visitors(valid_visits(spark, data_dir))
+
+
+def approx_top_domains(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The most visited domains and their visit counts, in one pass."""
+    return ops.most_visited_domains(valid_visits(spark, data_dir), k)
+
+
+LABEL_DOMAIN_RELEVANCE_SQL = (
+    _ELEMENTS_SQL.format(keys="uid, gender_age", table="labelled_weblogs")
+    + """,
+c AS (SELECT gender_age, domain, count(*) AS a FROM elements
+      WHERE gender_age IS NOT NULL AND domain IS NOT NULL GROUP BY ALL),
+s AS (SELECT gender_age, domain,
+        (a::DOUBLE * a::DOUBLE) / ((sum(a) OVER (PARTITION BY domain))::DOUBLE
+          * (sum(a) OVER (PARTITION BY gender_age))::DOUBLE) AS relevance FROM c)
+SELECT gender_age, CAST(rank AS INTEGER) AS rank, domain, relevance FROM (
+  SELECT *, row_number() OVER (PARTITION BY gender_age ORDER BY relevance DESC, domain) AS rank FROM s)
+WHERE rank <= 50
+"""
+)
+
+APPROX_TOP_DOMAINS_SQL = _VALID_VISITS_SQL + """
+SELECT domain, CAST(count(*) AS BIGINT) AS n FROM valid GROUP BY domain ORDER BY n DESC, domain LIMIT 100
+"""
