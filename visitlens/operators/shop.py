@@ -98,7 +98,13 @@ def read_routes(spark, prefix: str, routes: Sequence[str] = ROUTES) -> DataFrame
 
 
 def timed(events: DataFrame) -> DataFrame:
-    """Events with an event time; those without a timestamp are left out."""
+    """Events with an event time; those without a timestamp are left out.
+
+    Frames that already carry the event time (for instance with a watermark on it)
+    are returned unchanged, so the watermark stays attached.
+    """
+    if "_event_ts" in events.columns:
+        return events
     return events.where(F.col("timestamp").isNotNull()).withColumn("_event_ts", event_time("timestamp"))
 
 
