@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions import click_host, form_decode, parse_int64, strip_www
 from visitlens.operators.common import broadcast_if_small, relevance
+from visitlens.sources.messages import parse_once
 
 # Rejection reasons, in the order the checks run.
 REJECT_REASONS = ["bad_uid", "no_url", "bad_escape", "not_http", "no_host"]
@@ -24,9 +25,23 @@ COHORT_BROADCAST_ROWS = 5_000_000
 
 
 def _checked(raw: DataFrame) -> DataFrame:
-    """Raw clicks with the parsed uid, the domain and the first failing check."""
-    uid = parse_int64(F.col("uid"))
-    decoded = form_decode(F.col("url"))
+    """Raw clicks with the parsed uid, the domain and the first failing check.
+
+    The uid and the URL are parsed once per line (see ``parse_once``); the checks
+    and the domain read the parsed values.
+    """
+    parsed = parse_once(
+        raw,
+        ["uid", "ts", "url"],
+        F.struct(parse_int64(F.col("uid")).alias("uid"), form_decode(F.col("url")).alias("decoded")),
+        "_p",
+    )
+    return _with_reason(parsed)
+
+
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    uid = F.col("_p.uid")
+    decoded = F.col("_p.decoded")
     host = click_host(decoded)
     reason = (
         F.when(uid.isNull() | (uid == 0), F.lit(REJECT_REASONS[0]))
@@ -35,7 +50,7 @@ def _checked(raw: DataFrame) -> DataFrame:
         .when(~decoded.startswith("http"), F.lit(REJECT_REASONS[3]))
         .when(host == "", F.lit(REJECT_REASONS[4]))
     )
-    return raw.select(
+    return parsed.select(
         "uid", "ts", "url", uid.alias("_uid"), strip_www(host).alias("_domain"), reason.alias("_reason")
     )
 

@@ -24,7 +24,7 @@ from visitlens.functions import (
 )
 from visitlens.operators.common import broadcast_if_small, top_k_per_group
 from visitlens.sources import decode_messages, schemas
-from visitlens.sources.messages import decode_columns, is_json_object
+from visitlens.sources.messages import json_object, parse_once, typed_field
 
 ROUTES = ("view", "buy")
 EVENT_FIELDS = [f.name for f in schemas.SHOP_EVENT.fields]
@@ -38,14 +38,14 @@ def decode_shop_messages(messages: DataFrame) -> DataFrame:
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object (``bad_json``) or lack a needed field
     (``missing_field``), with their position and raw value."""
-    fields = decode_columns("value", schemas.SHOP_EVENT)
+    keep = ["kafka_partition", "kafka_offset", "value"]
+    parsed = parse_once(messages, keep, json_object("value"), "_obj")
     missing = None
-    for c in fields:
-        missing = c.isNull() if missing is None else (missing | c.isNull())
-    reason = F.when(~is_json_object("value"), F.lit("bad_json")).when(missing, F.lit("missing_field"))
-    return messages.select(
-        "kafka_partition", "kafka_offset", "value", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    for f in schemas.SHOP_EVENT.fields:
+        c = typed_field(F.col("_obj"), f.name, f.dataType).isNull()
+        missing = c if missing is None else (missing | c)
+    reason = F.when(F.col("_obj").isNull(), F.lit("bad_json")).when(missing, F.lit("missing_field"))
+    return parsed.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def route_events(events: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:

@@ -47,14 +47,31 @@ def decode_columns(value: Column | str, schema: T.StructType = schemas.SHOP_EVEN
     return [typed_field(obj, f.name, f.dataType).alias(f.name) for f in schema.fields]
 
 
+def parse_once(df: DataFrame, keep: list[str], parsed: Column, name: str) -> DataFrame:
+    """``keep`` columns plus ``parsed`` evaluated exactly once per row, as ``name``.
+
+    Catalyst moves later filters below projections by copying the projected
+    expressions into the filter, where they are evaluated again for every reference.
+    A one-element ``explode`` is a boundary filters are not moved across, so an
+    expensive parse stays a single evaluation however often its result is used.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
 def decode_messages(
     messages: DataFrame,
     schema: T.StructType = schemas.SHOP_EVENT,
     keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
 ) -> DataFrame:
-    """Decode the ``value`` column into the schema's fields, keeping ``keep`` columns."""
-    kept = [F.col(c) for c in keep if c in messages.columns]
-    return messages.select(*kept, *decode_columns("value", schema))
+    """Decode the ``value`` column into the schema's fields, keeping ``keep`` columns.
+
+    The JSON text is parsed once per message; the typed fields are read from the
+    parsed value.
+    """
+    kept = [c for c in keep if c in messages.columns]
+    parsed = parse_once(messages, kept, json_object("value"), "_obj")
+    obj = F.col("_obj")
+    return parsed.select(*kept, *[typed_field(obj, f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def is_json_object(value: Column | str) -> Column:
