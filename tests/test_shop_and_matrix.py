@@ -164,3 +164,28 @@ def test_long_form_round_trip(spark, tmp_path):
     long = mx.to_long(wide).collect()
     assert len(long) == 2 * 2
     assert sorted(tuple(r) for r in long if r["n"] > 0) == [("u1", "view_a", 1), ("u2", "buy_b.c", 1)]
+
+
+def test_routed_build_equals_direct_build(spark, sf001, tmp_path):
+    from visitlens.plans import matrix as matrix_jobs
+
+    direct = matrix_jobs.user_item_matrix_build(spark, sf001, root=str(tmp_path / "direct"))
+    routed = matrix_jobs.routed_user_item_matrix(spark, sf001, root=str(tmp_path / "routed"))
+    assert routed.columns == direct.columns
+    assert sorted(tuple(r) for r in routed.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_update_from_routes_reads_only_newer_days(spark, tmp_path):
+    from visitlens.plans import matrix as matrix_jobs
+
+    first = [_event("view", 1, "u1", 0), _event("buy", 2, "u2", 1)]
+    later = [_event("view", 1, "u1", DAY), _event("view", 1, "u3", DAY + 1)]
+    routes, root = str(tmp_path / "routes"), str(tmp_path / "matrix")
+    ops.write_routes(ops.route_events(ops.decode_shop_messages(_messages(spark, first))), routes)
+    matrix_jobs.build_from_routes(spark, routes, root)
+    ops.write_routes(
+        ops.route_events(ops.decode_shop_messages(_messages(spark, later))), routes, dynamic_overwrite=True
+    )
+    updated = matrix_jobs.update_from_routes(spark, routes, root)
+    got = {r["uid"]: (r["view_item_1"], r["buy_item_1"]) for r in updated.collect()}
+    assert got == {"u1": (2, 0), "u2": (0, 1), "u3": (1, 0)}

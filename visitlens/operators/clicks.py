@@ -104,10 +104,11 @@ def _cohort_counts(clicks: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
 def relevance_scores(counts: DataFrame, key: str) -> DataFrame:
     """Add ``relevance`` to per-key cohort counts; keys without cohort clicks are dropped.
 
-    The cohort total ``A`` is a scalar subquery over the same counts, so it is
-    computed by Spark once and never passes through the driver.
+    The per-key counts (one row per key) are checkpointed to the shared checkpoint
+    folder first, so the clicks are scanned once: both the scores and the cohort total
+    ``A`` (a scalar subquery, never a driver-side loop) read the stored counts.
     """
-    positive = counts.where(F.col("cohort_visits") > 0)
+    positive = counts.checkpoint(eager=True).where(F.col("cohort_visits") > 0)
     total = positive.select(F.sum("cohort_visits")).scalar()
     return positive.select(
         key,

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from visitlens.functions import (
@@ -83,14 +84,21 @@ def write_routes(
         staged.unpersist()
 
 
-def read_routes(spark, prefix: str, routes: Sequence[str] = ROUTES) -> DataFrame:
-    """Read routed events back from their date-partitioned folders."""
-    frames = [
-        spark.read.schema(schemas.ROUTED_EVENT).json(f"{prefix.rstrip('/')}/{route}").select(
-            *[f.name for f in schemas.ROUTED_EVENT.fields]
-        )
-        for route in routes
-    ]
+def read_routes(
+    spark, prefix: str, routes: Sequence[str] = ROUTES, after_date: str | None = None
+) -> DataFrame:
+    """Read routed events back from their date-partitioned folders.
+
+    With ``after_date`` only the ``date_rep`` folders of later days are listed and
+    read (partition pruning).
+    """
+    schema = T.StructType(schemas.ROUTED_EVENT.fields + [T.StructField("date_rep", T.StringType())])
+    frames = []
+    for route in routes:
+        frame = spark.read.schema(schema).json(f"{prefix.rstrip('/')}/{route}")
+        if after_date is not None:
+            frame = frame.where(F.col("date_rep") > after_date)
+        frames.append(frame.select(*[f.name for f in schemas.ROUTED_EVENT.fields]))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
