@@ -49,10 +49,11 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     return parsed.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def route_events(events: DataFrame, routes: Sequence[str] = ROUTES) -> DataFrame:
-    """Events whose type is exactly one of ``routes``, with their UTC day as ``date``."""
+def route_events(events: DataFrame, routes: Sequence[str] = ROUTES, tz: str = "UTC") -> DataFrame:
+    """Events whose type is exactly one of ``routes``, with their day in ``tz``
+    (UTC by default) as ``date``."""
     return events.where(F.col("event_type").isin(list(routes))).select(
-        *EVENT_FIELDS, day_key("timestamp").alias("date")
+        *EVENT_FIELDS, day_key("timestamp", tz).alias("date")
     )
 
 
