@@ -108,3 +108,15 @@ def test_mart_long_pivots_to_mart(spark, sf001):
         assert wide[r["uid"]][r["feature"]] == r["n"]
     cells = sum(1 for row in wide.values() for k, v in row.items() if k.startswith(("shop_", "web_")) and v)
     assert cells == len(long)
+
+
+def test_mart_columns_with_dots_and_fill(spark):
+    clients = spark.createDataFrame([("u1", "F", 30)], "uid string, gender string, age int")
+    shop = spark.createDataFrame([("u1", "Camera.Gear"), ("u2", "Books")], "uid string, category string")
+    counts = mart_ops.mart_counts(
+        mart_ops.shop_category_counts(shop),
+        spark.createDataFrame([], "uid string, web_category string, n long"),
+    )
+    mart = mart_ops.client_mart(mart_ops.client_age_bands(clients), counts, fill=0)
+    assert mart.columns == ["uid", "gender", "age_cat", "shop_books", "shop_camera.gear"]
+    assert tuple(mart.first()) == ("u1", "F", "25-34", 0, 1)

@@ -20,8 +20,8 @@ from visitlens.sources.messages import parse_once
 # Rejection reasons, in the order the checks run.
 REJECT_REASONS = ["bad_uid", "no_url", "bad_escape", "not_http", "no_host"]
 
-# Cohorts up to this many ids are broadcast to the click tasks.
-COHORT_BROADCAST_ROWS = 5_000_000
+# Cohorts up to this many ids (8-byte keys) are broadcast to the click tasks.
+COHORT_BROADCAST_ROWS = 2_000_000
 
 
 def _checked(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimension tables up to this many rows are shipped to every task instead of shuffled
+# (a million short keys stay within a few tens of megabytes per executor).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

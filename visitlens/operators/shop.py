@@ -25,7 +25,7 @@ from visitlens.functions import (
 )
 from visitlens.operators.common import broadcast_if_small, top_k_per_group
 from visitlens.sources import decode_messages, schemas
-from visitlens.sources.messages import json_object, parse_once, typed_field
+from visitlens.sources.messages import parsed_objects, typed_field
 
 ROUTES = ("view", "buy")
 EVENT_FIELDS = [f.name for f in schemas.SHOP_EVENT.fields]
@@ -40,7 +40,7 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object (``bad_json``) or lack a needed field
     (``missing_field``), with their position and raw value."""
     keep = ["kafka_partition", "kafka_offset", "value"]
-    parsed = parse_once(messages, keep, json_object("value"), "_obj")
+    parsed = parsed_objects(messages, keep)
     missing = None
     for f in schemas.SHOP_EVENT.fields:
         c = typed_field(F.col("_obj"), f.name, f.dataType).isNull()

@@ -69,9 +69,18 @@ def decode_messages(
     parsed value.
     """
     kept = [c for c in keep if c in messages.columns]
-    parsed = parse_once(messages, kept, json_object("value"), "_obj")
     obj = F.col("_obj")
-    return parsed.select(*kept, *[typed_field(obj, f.name, f.dataType).alias(f.name) for f in schema.fields])
+    return parsed_objects(messages, kept).select(
+        *kept, *[typed_field(obj, f.name, f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
+def parsed_objects(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns plus ``_obj``: the message parsed once, null unless it is one
+    whole JSON object."""
+    parsed = parse_once(messages, list(dict.fromkeys([*keep, value])), F.try_parse_json(value), "_parsed")
+    whole_object = F.schema_of_variant("_parsed").startswith("OBJECT") & F.rtrim(value).endswith("}")
+    return parsed.select(*keep, F.when(whole_object, F.col("_parsed")).alias("_obj"))
 
 
 def is_json_object(value: Column | str) -> Column:
