@@ -42,3 +42,34 @@ def test_routing_day_in_another_zone(spark):
     )
     assert ops.route_events(events).first()["date"] == "20240101"
     assert ops.route_events(events, tz="Europe/Moscow").first()["date"] == "20240102"
+
+
+def test_user_level_operators(spark):
+    from visitlens.operators import classifier as clf
+    from visitlens.operators import clicks, matrix
+
+    clicks_df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "uid bigint, domain string")
+    cohort = spark.createDataFrame([(1,)], "uid bigint")
+    assert [tuple(r) for r in clicks.domain_relevance(clicks_df, cohort).collect()] == [("a", 1.0)]
+    events = spark.createDataFrame(
+        [("view", "c", "x-1", 1, "u", 0), ("buy", "c", "x 1", 1, "u", 1)],
+        "event_type string, category string, item_id string, item_price long, uid string, timestamp long",
+    )
+    wide = matrix.user_item_matrix(matrix.item_events(events))
+    assert wide.columns == ["uid", "view_x_1", "buy_x_1"]
+    again = matrix.update_matrix(wide, matrix.item_events(events))
+    assert tuple(again.first()) == ("u", 2, 2)
+    windows = ops.sales_metrics(events, "1 day").collect()
+    assert [(r["start_ts"], r["purchases"]) for r in windows] == [(0, 1)]
+    bags = spark.createDataFrame([("1", "M", ["a"]), ("2", "F", ["b"])], "uid string, gender_age string, domains array<string>")
+    logs = spark.createDataFrame([("p", [("http://a/", 1)])], "uid string, visits array<struct<url:string,timestamp:long>>")
+    assert clf.score(clf.train(bags), logs).first()["gender_age"] in {"M", "F"}
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path, capsys):
+    from visitlens.__main__ import main
+
+    out = str(tmp_path / "hourly")
+    assert main(["shop.hourly_sales_metrics", sf001, f"save={out}"]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main([]) == 2

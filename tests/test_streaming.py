@@ -135,3 +135,31 @@ def test_stateless_scores_equal_batch_scores(spark, tmp_path):
     batch = spark.read.schema(schemas.WEBLOGS).json(str(src))
     direct = {r["uid"]: r["gender_age"] for r in web_stream.score_each_message(model, batch).collect()}
     assert streamed == direct and set(streamed) == {"u", "v", "w"}
+
+
+def test_staged_model_scores_a_stream_like_a_batch(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from visitlens.operators.stages import visit_rows
+    from visitlens.plans.classifier import staged_pipeline
+
+    train = spark.createDataFrame(
+        [(u, ga, [(f"http://{d}/", 1) for d in ds])
+         for u, ga, ds in [("1", "M", ["a", "a"]), ("2", "F", ["b"]), ("3", "X", ["c"]), ("4", "X", ["c", "c"])]],
+        "uid string, gender_age string, visits array<struct<url:string,timestamp:long>>",
+    )
+    path = str(tmp_path / "staged")
+    staged_pipeline().fit(visit_rows(train)).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+
+    src = tmp_path / "logs"
+    src.mkdir()
+    _logs_file(src, "1.json", [("p", ["a"]), ("q", ["b", "b"]), ("r", ["zzz"])])
+    stream = file_stream(spark, str(src), schemas.WEBLOGS, "json")
+    scored = model.transform(visit_rows(stream, ("uid",)))
+    out = str(tmp_path / "out")
+    run_until_caught_up(start(scored, str(tmp_path / "cp"), "update", foreach_batch=batch_folders(out), trigger=CAUGHT_UP))
+    streamed = {r["uid"]: r["prediction"] for r in latest_rows(read_batches(spark, out, scored.schema), ["uid"]).collect()}
+    batch = spark.read.schema(schemas.WEBLOGS).json(str(src))
+    direct = {r["uid"]: r["prediction"] for r in model.transform(visit_rows(batch, ("uid",))).collect()}
+    assert streamed == direct == {"p": "M", "q": "F", "r": "X"}

@@ -122,3 +122,8 @@ def holdout_accuracy(bags: DataFrame, classifier=None, test_digits: str = "012")
         F.count("*").alias("test_bags"),
         F.count_if(F.col(PREDICTED) == F.col(LABEL)).alias("correct"),
     )
+
+
+def score(model: PipelineModel, logs: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
+    """Predict a label for every group of ``keys`` of nested web logs (batch)."""
+    return predict(model, domain_bags(logs, list(keys)), list(keys))

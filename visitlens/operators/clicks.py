@@ -152,3 +152,8 @@ def click_domain_visits(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("domain").agg(
         F.count("*").alias("visits"), F.count_distinct("uid").alias("users")
     )
+
+
+def domain_relevance(clicks: DataFrame, cohort: DataFrame, k: int = 200) -> DataFrame:
+    """The ``k`` domains most characteristic of the cohort: ``(domain, relevance)``."""
+    return top_relevant(domain_relevance_scores(clicks, cohort), "domain", k)

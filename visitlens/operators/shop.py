@@ -273,3 +273,17 @@ def approx_price_quantiles(
     )
     names = ["p" + str(round(x * 100)) for x in quantiles]
     return q.select("shop_category", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def sales_metrics(
+    events: DataFrame, size: str = "1 hour", slide: str | None = None, watermark: str | None = None
+) -> DataFrame:
+    """Sales measures per event-time window, for a batch frame or a stream.
+
+    With ``watermark`` (on a stream) windows that ended at or before the largest event
+    time seen minus the watermark are closed and later events for them are dropped.
+    """
+    timed_events = timed(events)
+    if watermark:
+        timed_events = timed_events.withWatermark("_event_ts", watermark)
+    return window_sales(timed_events, size, slide)
