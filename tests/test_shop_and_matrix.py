@@ -189,3 +189,28 @@ def test_update_from_routes_reads_only_newer_days(spark, tmp_path):
     updated = matrix_jobs.update_from_routes(spark, routes, root)
     got = {r["uid"]: (r["view_item_1"], r["buy_item_1"]) for r in updated.collect()}
     assert got == {"u1": (2, 0), "u2": (0, 1), "u3": (1, 0)}
+
+
+def test_late_events_small_case(spark):
+    import datetime as dt
+
+    def msg(offset, arrival_s, event_ms):
+        arrival = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=arrival_s)
+        return (0, offset, arrival, _event("view", 1, "u", event_ms))
+
+    base = 1704067200000  # 2024-01-01 00:00 UTC
+    rows = [
+        msg(0, 0, base + 10 * HOUR),           # first trigger: no watermark yet
+        msg(1, 10, base + 14 * HOUR),          # second trigger: watermark 09:00
+        msg(2, 20, base + 10 * HOUR + 1),      # third trigger: watermark 13:00, window ended 11:00
+        msg(3, 20, base + 12 * HOUR + 1),      # window ends 13:00, at the watermark: late
+        msg(4, 20, base + 13 * HOUR + 1),      # window ends 14:00: kept
+    ]
+    messages = spark.createDataFrame(
+        rows, "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
+    )
+    from visitlens.sources import decode_messages, schemas
+
+    decoded = decode_messages(messages, schemas.SHOP_EVENT, ("kafka_partition", "kafka_offset", "kafka_ts"))
+    late = sorted(r["kafka_offset"] for r in ops.late_events(decoded).collect())
+    assert late == [2, 3]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, StringIndexerModel
@@ -61,11 +62,15 @@ def train(bags: DataFrame, classifier=None, label_col: str = LABEL, bags_col: st
     """Fit the classifier on all bags with a label.
 
     The label index is applied only to the training rows, so the fitted model needs
-    no label column when it scores.
+    no label column when it scores. The bags are kept for the few passes of one fit
+    (label index, vocabulary, optimiser iterations) and released afterwards.
     """
-    labelled = bags.where(F.col(label_col).isNotNull())
-    indexer = fit_label_indexer(labelled, label_col)
-    return build_pipeline(indexer.labels, classifier, bags_col).fit(indexer.transform(labelled))
+    labelled = bags.where(F.col(label_col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexer = fit_label_indexer(labelled, label_col)
+        return build_pipeline(indexer.labels, classifier, bags_col).fit(indexer.transform(labelled))
+    finally:
+        labelled.unpersist()
 
 
 def predict(model: PipelineModel, bags: DataFrame, keys: Sequence[str]) -> DataFrame:
