@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,12 +67,11 @@ def batch_folders(path: str) -> Callable[[DataFrame, int], None]:
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`batch_folders`, with their ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        # No micro-batch has written anything yet.
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
