@@ -103,11 +103,13 @@ def fit_staged_and_save(
 def train_custom_stage_classifier(
     spark: SparkSession, data_dir: str, model_path: str | None = None, classifier=None
 ) -> DataFrame:
-    """Train the staged model on raw visit rows, save and reload it; predict each bag."""
+    """Train the staged model on raw visit rows, save and reload it; predict each bag.
+
+    Bags whose label is null are not trained on but are scored like the others.
+    """
     model = fit_staged_and_save(spark, data_dir, model_path, classifier)
     rows = visit_rows(read_table(spark, data_dir, "labelled_weblogs"))
-    scored = model.transform(rows)
-    return scored.where(F.col(ops.LABEL).isNotNull()).select("uid", ops.LABEL, "prediction")
+    return model.transform(rows).select("uid", ops.LABEL, "prediction")
 
 
 def score_with_custom_stages(
