@@ -142,3 +142,15 @@ def test_holdout_beats_the_majority_label(spark, data_root):
     majority = max(r["bags"] for r in freq) / sum(r["bags"] for r in freq)
     assert all(r["correct"] <= r["test_bags"] for r in held)
     assert correct / tested > majority
+
+
+def test_separable_labels_are_learned_exactly(spark):
+    # Made-up bags: each label visits its own three domains, with some shared noise.
+    rows = []
+    for label, own in [("F:18-24", ["f1", "f2", "f3"]), ("M:25-34", ["m1", "m2", "m3"]), ("F:>=55", ["o1", "o2", "o3"])]:
+        for i in range(30):
+            rows.append((f"{label}-{i:x}", label, [own[i % 3], own[(i + 1) % 3], "shared"]))
+    bags = _bags(spark, rows)
+    held = clf.holdout_accuracy(bags, test_digits="0123").collect()
+    assert sum(r["test_bags"] for r in held) > 0
+    assert all(r["correct"] == r["test_bags"] for r in held)
