@@ -68,7 +68,14 @@ BASE = 1704067200000
 
 @SETTINGS
 @given(
-    events=st.lists(st.tuples(st.integers(0, 40), st.integers(0, 30 * HOUR)), min_size=1, max_size=40),
+    events=st.lists(
+        st.tuples(
+            st.one_of(st.integers(0, 40), st.integers(86_390, 86_410), st.integers(172_790, 172_810)),
+            st.integers(0, 30 * HOUR),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
 )
 def test_late_events_match_a_trigger_by_trigger_replay(spark, events):
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

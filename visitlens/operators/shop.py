@@ -220,19 +220,32 @@ def late_events(
 
     The live job reads the topic in micro-batches of ``trigger_ms`` of arrival time.
     The watermark of a batch is the largest event time of all earlier batches minus
-    ``delay_ms``; an event is dropped when its window ended at or before it. The
-    per-batch maxima form a table bounded by the time span of the topic divided by
-    the trigger interval, not by the number of messages, and the running maximum
-    runs over that table only.
+    ``delay_ms``; an event is dropped when its window ended at or before it.
+
+    The running maximum is computed without a global sort: batch maxima are ranked
+    within each arrival day (days run in parallel), and only the per-day maxima, one
+    row per day, are ordered as a whole. A batch's watermark combines the maximum of
+    all earlier days with the running maximum of earlier batches on its own day. The
+    watermarks (one row per batch, bounded by the time span) are checkpointed and
+    broadcast to the events after a size check, so the events are not shuffled.
     """
     ev = decoded.where(F.col("timestamp").isNotNull()).withColumn(
         "_batch", F.floor(F.unix_millis("kafka_ts") / trigger_ms)
     )
-    batch_max = ev.groupBy("_batch").agg(F.max("timestamp").alias("_batch_max"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = batch_max.select(
-        "_batch", (F.max("_batch_max").over(earlier) - delay_ms).alias("watermark_ms")
-    ).where(F.col("watermark_ms").isNotNull())
+    per_batch = ev.groupBy("_batch").agg(F.max("timestamp").alias("_batch_max")).withColumn(
+        "_day", F.floor(F.col("_batch") * trigger_ms / 86_400_000)
+    )
+    within_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    batches = per_batch.withColumn("_day_before", F.max("_batch_max").over(within_day))
+    per_day = per_batch.groupBy("_day").agg(F.max("_batch_max").alias("_day_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = per_day.select("_day", F.max("_day_max").over(earlier_days).alias("_days_before"))
+    marks = (
+        batches.join(broadcast_if_small(days), "_day")
+        .select("_batch", (F.greatest("_day_before", "_days_before") - delay_ms).alias("watermark_ms"))
+        .where(F.col("watermark_ms").isNotNull())
+        .checkpoint(eager=True)
+    )
     window_start = F.floor(F.col("timestamp") / window_ms) * window_ms
     window_end = window_start + window_ms
     joined = ev.join(broadcast_if_small(marks), "_batch", "inner")
