@@ -214,3 +214,10 @@ def test_late_events_small_case(spark):
     decoded = decode_messages(messages, schemas.SHOP_EVENT, ("kafka_partition", "kafka_offset", "kafka_ts"))
     late = sorted(r["kafka_offset"] for r in ops.late_events(decoded).collect())
     assert late == [2, 3]
+
+
+def test_update_keeps_stored_users_with_only_zeros(spark, tmp_path):
+    stored = spark.createDataFrame([("u1", 0, 2), ("u2", 0, 0)], "uid string, view_a long, buy_a long")
+    new = mx.user_item_counts(_matrix_events(spark, [("view", "b", "u3", 0)]))
+    merged = {r["uid"]: tuple(r)[1:] for r in mx.update_wide(stored, new).collect()}
+    assert merged == {"u1": (0, 0, 2), "u2": (0, 0, 0), "u3": (0, 1, 0)}
