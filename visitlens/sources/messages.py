@@ -26,9 +26,8 @@ _VARIANT_KIND = {
 def json_object(value: Column | str) -> Column:
     """The value parsed as a VARIANT when it is one whole JSON object, else null."""
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(v)
-    whole_object = F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(v).endswith("}")
-    return F.when(whole_object, parsed)
+    braced = v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$")
+    return F.when(braced, F.try_parse_json(v))
 
 
 def typed_field(obj: Column, name: str, data_type: T.DataType) -> Column:
@@ -77,10 +76,14 @@ def decode_messages(
 
 def parsed_objects(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """``keep`` columns plus ``_obj``: the message parsed once, null unless it is one
-    whole JSON object."""
-    parsed = parse_once(messages, list(dict.fromkeys([*keep, value])), F.try_parse_json(value), "_parsed")
-    whole_object = F.schema_of_variant("_parsed").startswith("OBJECT") & F.rtrim(value).endswith("}")
-    return parsed.select(*keep, F.when(whole_object, F.col("_parsed")).alias("_obj"))
+    whole JSON object.
+
+    Text that parses and is wrapped in braces is an object; the check reads only the
+    first and last characters, and the parse and the check run once per message.
+    """
+    text = F.col(value)
+    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    return parse_once(messages, keep, F.when(braced, F.try_parse_json(text)), "_obj")
 
 
 def is_json_object(value: Column | str) -> Column:
