@@ -28,8 +28,9 @@ from visitlens.llm.components import connected_components
 from visitlens.llm.words import mix, shingle_hashes, slices, word_hashes
 
 PICKS = 2.0  # shingles that a set picks on average at each split
-LEVELS = 3  # splits of a large bucket before it is compared block by block
+LEVELS = 2  # splits; a bucket that is still large is compared block by block
 BLOCK = 1024  # sets in a bucket that is compared at once
+PATHS = pa.list_(pa.struct([("above", pa.int64()), ("path", pa.int64())]))
 
 
 def runs_needed(threshold: float, recall: float) -> int:
@@ -51,26 +52,21 @@ def _sets(width: int, runs: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, at = word_hashes(batch.column("text"))
-            ids, tokens, paths = [], [], []
+            ids, tokens, paths, deeper = [], [], [], []
             for a, b in zip(at, at[1:]):
                 own = np.unique(shingle_hashes(words[a:b], width) >> np.uint64(32)).astype(np.uint32)
                 ids.append(int(np.bitwise_xor.reduce(mix(own.astype(np.uint64), 7)).view(np.int64)) if len(own) else None)
                 tokens.append(own.tobytes())
-                paths.append(np.concatenate([_picked(own, run * 1000 + 1) for run in range(runs)]).tolist() if len(own) else [])
+                paths.append(np.concatenate([_picked(own, run * 1000 + 1) for run in range(runs)]) if len(own) else [])
+                deeper.append([{"above": x, "path": y} for x in paths[-1] for y in _picked(own, int(x) % 2**62)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(tokens, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
-                ["doc_id", "set_id", "tokens", "paths"],
+                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(tokens, pa.binary()), pa.array(paths, pa.list_(pa.int64())), pa.array(deeper, PATHS)],
+                ["doc_id", "set_id", "tokens", "paths", "deeper"],
             )
 
     return read
 
 
-def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        below = [_picked(np.frombuffer(t, np.uint32), p % 2**62) for p, t in zip(rows["path"], rows["tokens"])]
-        yield pd.DataFrame({"set_id": np.repeat(rows["set_id"].to_numpy(), [len(x) for x in below]), "path": np.concatenate([*below, np.empty(0, np.int64)])})
-
-
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many elements each set on the left shares with each one on the right."""
     both = [*left, *right]
@@ -128,28 +124,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
     links to nothing and is its own class. A null ``doc_id`` keeps a null class unless it has
     links. Other columns of ``docs`` are ignored.
     """
-    kinds = "doc_id long, set_id long, tokens binary, paths array<long>"
+    kinds = "doc_id long, set_id long, tokens binary, paths array<long>, deeper array<struct<above:long,path:long>>"
     sets = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sets(width, runs_needed(threshold, recall)), kinds).checkpoint()
-    classes = sets.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
-    paths = sets.where("set_id is not null").select("set_id", F.explode("paths").alias("path")).distinct()
-    contents = sets.where("set_id is not null").select("set_id", "tokens")
-    leaves = None
-    for level in range(LEVELS):
-        sizes = paths.groupBy("path").agg(F.count("*").alias("members"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who")).where("members > 1")
-        # Buckets with the same members would repeat the same comparisons: one is enough.
-        sizes = sizes.groupBy("who", "members").agg(F.min("path").alias("path"))
-        paths = paths.join(sizes, "path").select("path", "set_id", "members").checkpoint()
-        done = paths if level == LEVELS - 1 else paths.where(F.col("members") <= BLOCK)
-        leaves = done if leaves is None else leaves.union(done)
-        paths = paths.where(F.col("members") > BLOCK)
-        if level == LEVELS - 1 or paths.isEmpty():
-            break
-        chosen = contents.join(paths.select("path", "set_id"), "set_id").select("path", "set_id", "tokens")
-        paths = chosen.mapInPandas(_split, "set_id long, path long").distinct()
+    filled = sets.where("set_id is not null")
+    classes = filled.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
+
+    def shared_buckets(paths: DataFrame) -> DataFrame:
+        """Buckets of two sets or more. Of those with the same members one is enough."""
+        sizes = paths.groupBy("path").agg(F.count("*").alias("members"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"))
+        sizes = sizes.where("members > 1").groupBy("who", "members").agg(F.min("path").alias("path"))
+        return paths.join(sizes, "path").select("path", "set_id", "members").checkpoint()
+
+    buckets = shared_buckets(filled.select("set_id", F.explode("paths").alias("path")).distinct())
+    large = buckets.where(F.col("members") > BLOCK).select(F.col("path").alias("above")).distinct()
+    deeper = filled.select("set_id", F.explode("deeper").alias("x")).select("set_id", "x.above", "x.path")
+    leaves = buckets.where(F.col("members") <= BLOCK).union(shared_buckets(deeper.join(large, "above").select("set_id", "path").distinct()))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = leaves.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id", "path"), F.col("blocks")).cast("int"))
     spots = placed.groupBy("set_id").agg(F.collect_list(F.struct("path", "block", "blocks")).alias("spots"), F.sort_array(F.collect_set("path")).alias("leaves"))
-    one_each = contents.join(spots, "set_id").join(classes.select("set_id", "copies"), "set_id").dropDuplicates(["set_id"])
+    spots = spots.join(classes, "set_id")
+    # One document stands for its copies, so their contents never meet in one task.
+    first = (sets["set_id"] == spots["set_id"]) & sets["doc_id"].eqNullSafe(spots["first_doc"])
+    one_each = sets.select("doc_id", "set_id", "tokens").join(spots, first).drop(sets["set_id"])
     dealt = one_each.withColumn("spot", F.explode("spots")).select("set_id", "tokens", "leaves", "copies", "spot.*")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "path", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "set_id", "tokens", "leaves", "copies"
