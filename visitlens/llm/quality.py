@@ -63,9 +63,9 @@ def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFr
     rows = text_measures(docs).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     lines = rows.select("row_id", "gist", F.explode("lines").alias("x")).select("row_id", "gist", "x.line", "x.chars")
     once = rows.select("gist", F.explode(F.array_distinct("lines.line")).alias("line"))
-    # In a group of near copies few texts have a gist of their own; other texts nearly all do.
+    # In a group of near copies few texts have a gist of their own; of other texts most do.
     furniture = once.groupBy("line", "gist").agg(F.count("*").alias("n")).groupBy("line").agg(F.count("*").alias("texts"), F.sum("n").alias("documents"))
-    furniture = furniture.where((F.col("texts") > max_texts) & (2 * F.col("texts") > F.col("documents"))).select("line")
+    furniture = furniture.where((F.col("texts") > max_texts) & (4 * F.col("texts") > F.col("documents"))).select("line")
     removed = lines.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"))
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
