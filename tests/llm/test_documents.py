@@ -99,11 +99,11 @@ def test_text_measures_equal_brute_force(docs, none):
 def test_page_furniture_is_rejected_and_copies_are_not(spark):
     menu = "\n".join(" ".join(f"menu{w}{k}" for k in range(9)) for w in "abcdefghij")
     own = lambda i: " ".join(f"t{i}x{k}" for k in range(60))
-    rows = [(i, f"{menu}\n{own(i)}", "", "site", 0, "") for i in range(40)]
+    rows = [(i, f"{menu}\n{own(i)}", "", "site", 0, "") for i in range(100)]
     rows += [(100 + i, "\n".join(f"line {own(900 + k)}" for k in range(9)) + f"\nedit {i}", "", "site", 0, "") for i in range(40)]
     rows += [(200, f"{menu}\n{own(1)}", "", "other", 0, "")]
     found = by_id(quality.judge(spark.createDataFrame(rows, SCHEMA), min_left=0.5))
-    assert not any(found[i]["kept"] for i in range(40))
+    assert not any(found[i]["kept"] for i in range(100))
     assert all(found[i]["kept"] for i in range(100, 140)) and found[200]["kept"]
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from visitlens.llm.words import mix, slices, word_hashes
 
 END = np.uint64(0x5D1F3A9B7C2E4F60)
-SLICE_BYTES = 96 << 20  # most that is broadcast at once, about
+SLICE_BYTES = 64 << 20  # most that is broadcast at once, about
 LEAST = 2  # pairs seen once say nothing that their words don't
 STEP = 1.5  # quotient of one level of counts and the next
 PROBES = 4
@@ -59,7 +59,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in slices(batches, "text"):
         held.append(_tokens(batch.column("text"))[0])
-        if sum(map(len, held)) > 2_000_000:
+        if sum(map(len, held)) > 1_000_000:
             yield from counted()
             held.clear()
     if held:
