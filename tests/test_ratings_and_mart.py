@@ -36,9 +36,9 @@ def test_histogram_report_replaces_earlier(spark, tmp_path):
 
 def test_ratings_reader(spark, tmp_path):
     path = tmp_path / "u.data"
-    path.write_text("196\t242\t3\t881250949\n186\t302\t3\t891717742\n22\t377\t1\t878887116\n")
+    path.write_text("7\t31\t5\t900000001\n8\t32\t2\t900000002\n9\t33\t4\t900000003\n")
     got = [(r["film_id"], r["rating"], r["ts"]) for r in read_ratings(spark, str(path)).collect()]
-    assert got == [("242", "3", 881250949), ("302", "3", 891717742), ("377", "1", 878887116)]
+    assert got == [("31", "5", 900000001), ("32", "2", 900000002), ("33", "4", 900000003)]
 
 
 def test_film_histograms_agree_with_report(spark):

@@ -25,15 +25,20 @@ def _is_utc(tz: str) -> bool:
     return tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00")
 
 
+def in_range(ms: Column | str) -> Column:
+    """Epoch milliseconds of the years 1 to 9999; null for any other time."""
+    return F.when(_col(ms).between(-62_135_596_800_000, 253_402_300_799_999), _col(ms))
+
+
 def event_time(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_millis(in_range(ms))
 
 
 def day_key(ms: Column | str, tz: str = "UTC") -> Column:
     """Calendar day of an epoch-ms instant as ``yyyyMMdd`` text."""
     if _is_utc(tz):
-        day = F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).cast("int"))
+        day = F.date_from_unix_date(F.floor(in_range(ms) / MS_PER_DAY).cast("int"))
         return F.date_format(day, "yyyyMMdd")
     return F.date_format(F.from_utc_timestamp(event_time(ms), tz), "yyyyMMdd")
 

@@ -29,7 +29,7 @@ CLICK_HOST_PATTERN = r"://(?:[^/?#]*@)?([^/?#:@]*)"
 WEB_HOST_PATTERN = r"^https?://(?:[^/?#]*@)?([^/?#:@]*)"
 
 # A clean web-log domain: ASCII letters, digits, dots and hyphens only.
-WEB_DOMAIN_CHARS = r"^[a-z0-9.-]+$"
+WEB_DOMAIN_CHARS = r"\A[a-z0-9.-]+\z"
 
 WWW_PREFIX = r"^www\."
 
@@ -42,17 +42,14 @@ def form_decode(url: Column | str) -> Column:
     """Decode ``application/x-www-form-urlencoded`` text as UTF-8.
 
     ``+`` is a space and each ``%XX`` one byte. The result is null when an escape is
-    malformed or the bytes are not valid UTF-8 (detected as a replacement character
-    that the input did not already carry, literally or encoded).
+    malformed or the bytes are not valid UTF-8. Such bytes decode to the replacement
+    character, so those that the input itself carries are taken out before the test.
     """
     raw = _col(url)
-    decoded = F.try_url_decode(raw)
-    introduced_bad_bytes = (
-        decoded.contains(REPLACEMENT_CHAR)
-        & ~raw.contains(REPLACEMENT_CHAR)
-        & ~F.upper(raw).contains("%EF%BF%BD")
-    )
-    return F.when(~introduced_bad_bytes, decoded)
+    without_own = F.regexp_replace(raw, f"(?i)%EF%BF%BD|{REPLACEMENT_CHAR}", "x")
+    malformed = raw.rlike("%(?![0-9A-Fa-f]{2})")
+    bad_bytes = F.try_url_decode(without_own).contains(REPLACEMENT_CHAR)
+    return F.when(~malformed & ~bad_bytes, F.try_url_decode(raw))
 
 
 def click_host(decoded: Column | str) -> Column:

@@ -51,7 +51,8 @@ def build_pipeline(labels: Sequence[str], classifier=None, bags_col: str = BAGS)
     clf.setFeaturesCol("features").setLabelCol("label").setPredictionCol("prediction")
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol=bags_col, outputCol="features"),
+            # Every training domain counts; the default would drop the rarest beyond 262,144.
+            CountVectorizer(inputCol=bags_col, outputCol="features", vocabSize=2**31 - 1),
             clf,
             IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=list(labels)),
         ]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
@@ -66,23 +65,17 @@ def write_routes(
     """Write each route as JSON lines under ``<prefix>/<route>/date_rep=<yyyyMMdd>``.
 
     Records keep their ``date``. By default a route's folder is replaced as a whole;
-    with ``dynamic_overwrite`` only the dates present in this run are replaced. The
-    routed frame is kept on local disk between the per-route writes so messages are
-    decoded once, then released.
+    with ``dynamic_overwrite`` only the dates present in this run are replaced. Each
+    day's records meet in one task before the write, so a day gets few files; adaptive
+    execution splits a large day.
     """
-    staged = routed.withColumn("date_rep", F.col("date")).persist(StorageLevel.DISK_ONLY)
-    try:
-        for route in routes:
-            writer = (
-                staged.where(F.col("event_type") == route)
-                .write.mode("overwrite")
-                .partitionBy("date_rep")
-            )
-            if dynamic_overwrite:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.json(f"{prefix.rstrip('/')}/{route}")
-    finally:
-        staged.unpersist()
+    staged = routed.withColumn("date_rep", F.col("date"))
+    for route in routes:
+        own = staged.where(F.col("event_type") == route).hint("rebalance", "date_rep")
+        writer = own.write.mode("overwrite").partitionBy("date_rep")
+        if dynamic_overwrite:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.json(f"{prefix.rstrip('/')}/{route}")
 
 
 def read_routes(

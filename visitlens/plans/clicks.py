@@ -37,8 +37,7 @@ def click_log_rejects(
 ) -> DataFrame:
     """Write the dropped click lines with their reason to a quarantine folder."""
     path = quarantine or fresh_path(spark, "click_log_rejects")
-    write_quarantine(ops.click_log_rejects(_raw_clicks(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return write_quarantine(ops.click_log_rejects(_raw_clicks(spark, data_dir)), path)
 
 
 def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def relevant_domains_report(
     """Write the top ``k`` domains as one headerless tab-separated file, in rank order."""
     path = output or fresh_path(spark, "relevant_domains_report")
     write_tsv_report(top_relevant_domains(spark, data_dir, k), path)
-    return read_tsv(spark, path, REPORT_SCHEMA)
+    return read_tsv(spark, path, REPORT_SCHEMA, escaped=True)
 
 
 def click_domain_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,7 @@ def shop_message_rejects(
 ) -> DataFrame:
     """Write undecodable or incomplete messages with their position to quarantine."""
     path = quarantine or fresh_path(spark, "shop_message_rejects")
-    write_quarantine(ops.message_rejects(_messages(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return write_quarantine(ops.message_rejects(_messages(spark, data_dir)), path)
 
 
 def route_shop_events(

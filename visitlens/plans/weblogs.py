@@ -27,8 +27,7 @@ def flatten_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def weblog_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Write rows without visits and unusable visits, with a reason, to quarantine."""
     path = quarantine or fresh_path(spark, "weblog_rejects")
-    write_quarantine(ops.weblog_rejects(_logs(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return write_quarantine(ops.weblog_rejects(_logs(spark, data_dir)), path)
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

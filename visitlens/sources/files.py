@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.sources import schemas
 
-# A value that never occurs in the logs, so that empty text fields stay empty strings
-# instead of becoming nulls.
-NEVER_NULL_MARKER = "\u0001<null>\u0001"
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+# What a report writes for characters that would break its lines or fields.
+TSV_ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, escaped: bool = False) -> DataFrame:
     """Read headerless tab-separated text with a declared schema.
 
-    Quotes carry no meaning and ragged lines are padded with nulls, so a line with
-    only two fields gets a null third column.
+    Quotes carry no meaning. A missing field is null and an empty one is empty text;
+    text that doesn't fit a numeric column is null. ``escaped`` undoes the escapes of
+    :func:`write_tsv_report`.
     """
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", NEVER_NULL_MARKER)
-        .csv(path)
-    )
+    fields = F.split("value", "\t", -1)
+    columns = []
+    for place, field in enumerate(schema.fields):
+        text = F.get(fields, F.lit(place))
+        if escaped:
+            marked = F.replace(text, F.lit("\\\\"), F.lit("\0"))
+            for plain, escape in list(TSV_ESCAPES.items())[1:]:
+                marked = F.replace(marked, F.lit(escape), F.lit(plain))
+            text = F.replace(marked, F.lit("\0"), F.lit("\\"))
+        columns.append(text.try_cast(field.dataType).alias(field.name))
+    return spark.read.text(path).select(columns)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +72,15 @@ def write_tsv_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a bounded, ordered report as one headerless tab-separated part file.
 
     The caller sorts and limits the frame; a single partition keeps the rank order.
+    Backslashes, tabs and line breaks in values are escaped with a backslash.
     """
-    df.coalesce(1).write.mode(mode).option("sep", "\t").option("header", "false").option(
-        "quote", ""
-    ).csv(path)
+    fields = []
+    for name in df.columns:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        for plain, escape in TSV_ESCAPES.items():
+            text = F.replace(text, F.lit(plain), F.lit(escape))
+        fields.append(text)
+    df.select(F.concat_ws("\t", *fields).alias("value")).coalesce(1).write.mode(mode).text(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -79,6 +88,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Write rejected rows, with their reason, to a quarantine folder."""
-    df.write.mode("append").parquet(path)
+def write_quarantine(df: DataFrame, folder: str) -> DataFrame:
+    """Write rejected rows to a new folder under ``folder`` and return this run's rows."""
+    path = f"{folder.rstrip('/')}/run={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

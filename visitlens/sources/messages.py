@@ -23,13 +23,6 @@ _VARIANT_KIND = {
 }
 
 
-def json_object(value: Column | str) -> Column:
-    """The value parsed as a VARIANT when it is one whole JSON object, else null."""
-    v = F.col(value) if isinstance(value, str) else value
-    braced = v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$")
-    return F.when(braced, F.try_parse_json(v))
-
-
 def typed_field(obj: Column, name: str, data_type: T.DataType) -> Column:
     """Field ``name`` of a parsed object when its JSON type matches, else null."""
     variant_type, sql_type = _VARIANT_KIND[data_type]
@@ -40,12 +33,6 @@ def typed_field(obj: Column, name: str, data_type: T.DataType) -> Column:
     )
 
 
-def decode_columns(value: Column | str, schema: T.StructType = schemas.SHOP_EVENT) -> list[Column]:
-    """One typed column per schema field, decoded from JSON text."""
-    obj = json_object(value)
-    return [typed_field(obj, f.name, f.dataType).alias(f.name) for f in schema.fields]
-
-
 def parse_once(df: DataFrame, keep: list[str], parsed: Column, name: str) -> DataFrame:
     """``keep`` columns plus ``parsed`` evaluated exactly once per row, as ``name``.
 
@@ -78,17 +65,16 @@ def parsed_objects(messages: DataFrame, keep: list[str], value: str = "value") -
     """``keep`` columns plus ``_obj``: the message parsed once, null unless it is one
     whole JSON object.
 
-    Text that parses and is wrapped in braces is an object; the check reads only the
-    first and last characters, and the parse and the check run once per message.
+    The parser stops after the first value, so the text is parsed as the first element
+    of an array with a marker behind it: the marker is second only if one value fills the
+    whole text. Repeated fields don't make a message bad; the last one counts.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value)
-    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return parse_once(messages, keep, F.when(braced, F.try_parse_json(text)), "_obj")
-
-
-def is_json_object(value: Column | str) -> Column:
-    """True when the text is one whole JSON object."""
-    return json_object(value).isNotNull()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    parsed = parse_once(messages, keep, F.when(text.rlike(r"^\s*\{"), wrapped), "_all")
+    whole = (F.try_variant_get("_all", "$[1]", "string") == "end") & F.try_variant_get("_all", "$[2]", "string").isNull()
+    return parse_once(parsed, keep, F.when(whole, F.try_variant_get("_all", "$[0]", "variant")), "_obj")
 
 
 def encode_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
