@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
+GIST_BITS = 3  # leading bits that divide the hashes of a text's windows into ranges
+LEAST_OWN = 1 / 6  # of the gists of texts that share a line; near copies have fewer of their own
 
 
 def words_of(text: Column | str) -> Column:
@@ -23,27 +25,30 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures of each whole text and its ``lines``, without the text itself.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``lines`` (hash of host and normalised line, and characters) and ``gist``, a hash that
-    near copies mostly share. A null text counts as an empty one.
+    ``lines`` (hash of host and normalised line, and characters) and ``gists``, the least hash of
+    the text's three-word windows in each range of hashes. Near copies share most of their
+    gists. A null text counts as an empty one.
     """
     rows = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("words", words_of(F.col("text")))
     raw = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     window = lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("i"))
     rows = rows.select(
-        *docs.drop("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "gist").columns,
+        *docs.drop("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "gists").columns,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         raw.alias("raw"),
         F.sort_array(F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(0)))).alias("runs"),
     )
+    part = lambda x: F.shiftright(x["h"], 64 - GIST_BITS)
+    first_of_range = lambda x, i: F.coalesce(part(x) != part(F.get("runs", i - 1)), F.lit(True))
     again = F.filter("runs", lambda x, i: F.coalesce((x["h"] == F.get("runs", i - 1)["h"]) | (x["h"] == F.get("runs", i + 1)["h"]), F.coalesce(x["h"] == F.get("runs", i - 1)["h"], x["h"] == F.get("runs", i + 1)["h"], F.lit(False))))
     plain = lambda x: F.regexp_replace(F.regexp_replace(F.lower(x), r"[0-9]+", "0"), r"[^\p{L}0]+", " ")
     line = lambda x: F.struct(F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.trim(plain(x))).alias("line"), F.length(x).cast("long").alias("chars"))
     rows = rows.withColumns({
         "n_dup_lines": (F.size("raw") - F.size(F.array_distinct("raw"))).cast("long"),
         "lines": F.transform("raw", line),
-        "gist": F.coalesce(F.get("runs", F.lit(0))["h"], F.lit(0)),
+        "gists": F.transform(F.filter("runs", first_of_range), lambda x: x["h"]),
         "at": F.sort_array(F.transform(again, lambda x: x["i"])),
     }).drop("raw", "runs")
     # A window covers three words, or fewer where the next repeated one begins earlier.
@@ -61,11 +66,12 @@ def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFr
     Rows that repeat are judged alike; ``row_id`` tells them apart.
     """
     rows = text_measures(docs).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    lines = rows.select("row_id", "gist", F.explode("lines").alias("x")).select("row_id", "gist", "x.line", "x.chars")
-    once = rows.select("gist", F.explode(F.array_distinct("lines.line")).alias("line"))
-    # In a group of near copies few texts have a gist of their own; of other texts most do.
-    furniture = once.groupBy("line", "gist").agg(F.count("*").alias("n")).groupBy("line").agg(F.count("*").alias("texts"), F.sum("n").alias("documents"))
-    furniture = furniture.where((F.col("texts") > max_texts) & (4 * F.col("texts") > F.col("documents"))).select("line")
+    lines = rows.select("row_id", F.explode("lines").alias("x")).select("row_id", "x.line", "x.chars")
+    once = rows.select("gists", F.explode(F.array_distinct("lines.line")).alias("line"))
+    often = once.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_texts)
+    gists = once.join(often, "line").select("line", "documents", F.explode("gists").alias("gist")).groupBy("line", "documents", "gist").agg(F.count("*").alias("n"))
+    own = gists.groupBy("line", "documents").agg((F.count("*") / F.sum("n")).alias("own"))
+    furniture = own.where((F.col("own") * F.col("documents") > max_texts) & (F.col("own") > LEAST_OWN)).select("line")
     removed = lines.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"))
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -73,7 +79,7 @@ def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFr
         "chars_removed": F.coalesce("chars_removed", F.lit(0)),
         "base_failed": failed,
         "kept": ~failed & (total - F.coalesce("chars_removed", F.lit(0)) >= min_left * total),
-    }).drop("lines", "gist")
+    }).drop("lines", "gists")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
