@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-GIST_BITS = 3  # leading bits that divide the hashes of a text's windows into ranges
+GISTS = 16  # hashes that stand for a text when copies are told from other texts
 LEAST_OWN = 1 / 6  # of the gists of texts that share a line; near copies have fewer of their own
 
 
@@ -25,9 +25,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures of each whole text and its ``lines``, without the text itself.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``lines`` (hash of host and normalised line, and characters) and ``gists``, the least hash of
-    the text's three-word windows in each range of hashes. Near copies share most of their
-    gists. A null text counts as an empty one.
+    ``lines`` (hash of host and normalised line, and characters) and ``gists``, the least hashes of
+    the text's three-word windows. Near copies share most of their gists. A null text counts
+    as an empty one.
     """
     rows = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("words", words_of(F.col("text")))
     raw = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -40,15 +40,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
         raw.alias("raw"),
         F.sort_array(F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(0)))).alias("runs"),
     )
-    part = lambda x: F.shiftright(x["h"], 64 - GIST_BITS)
-    first_of_range = lambda x, i: F.coalesce(part(x) != part(F.get("runs", i - 1)), F.lit(True))
     again = F.filter("runs", lambda x, i: F.coalesce((x["h"] == F.get("runs", i - 1)["h"]) | (x["h"] == F.get("runs", i + 1)["h"]), F.coalesce(x["h"] == F.get("runs", i - 1)["h"], x["h"] == F.get("runs", i + 1)["h"], F.lit(False))))
     plain = lambda x: F.regexp_replace(F.regexp_replace(F.lower(x), r"[0-9]+", "0"), r"[^\p{L}0]+", " ")
     line = lambda x: F.struct(F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.trim(plain(x))).alias("line"), F.length(x).cast("long").alias("chars"))
     rows = rows.withColumns({
         "n_dup_lines": (F.size("raw") - F.size(F.array_distinct("raw"))).cast("long"),
         "lines": F.transform("raw", line),
-        "gists": F.transform(F.filter("runs", first_of_range), lambda x: x["h"]),
+        "gists": F.array_distinct(F.slice("runs", 1, GISTS)["h"]),
         "at": F.sort_array(F.transform(again, lambda x: x["i"])),
     }).drop("raw", "runs")
     # A window covers three words, or fewer where the next repeated one begins earlier.
