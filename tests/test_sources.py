@@ -14,6 +14,7 @@ from visitlens.operators import shop as ops
 def test_kafka_options():
     assert kafka_starting_offsets("shop", "earliest") == "earliest"
     assert json.loads(kafka_starting_offsets("shop", {0: 23, 2: 5})) == {"shop": {"0": 23, "2": 5}}
+    assert json.loads(kafka_starting_offsets("shop", {1: 23}, partitions=3)) == {"shop": {"0": -2, "1": 23, "2": -2}}
     assert kafka_writer_options("h:9092", "out") == {"kafka.bootstrap.servers": "h:9092", "topic": "out"}
 
 

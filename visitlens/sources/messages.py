@@ -102,13 +102,18 @@ def from_position(
     return messages if cond is None else messages.where(~cond)
 
 
-def kafka_starting_offsets(topic: str, start: str | Mapping[int, int]) -> str:
-    """Kafka ``startingOffsets`` option for a start position."""
+def kafka_starting_offsets(topic: str, start: str | Mapping[int, int], partitions: int = 0) -> str:
+    """Kafka ``startingOffsets`` option for a start position.
+
+    Kafka reads need an offset for every partition of the topic. Of its first
+    ``partitions`` partitions, those that ``start`` leaves out begin at the earliest offset.
+    """
     if start == "earliest":
         return "earliest"
     import json
 
-    return json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
+    earliest = {str(p): -2 for p in range(partitions)}
+    return json.dumps({topic: earliest | {str(p): int(o) for p, o in start.items()}})
 
 
 def _kafka_frame(df: DataFrame) -> DataFrame:
@@ -126,19 +131,26 @@ def read_kafka(
     topic: str,
     start: str | Mapping[int, int] = "earliest",
     options: Mapping[str, str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Bounded read of a Kafka topic from a start position to its end."""
+    """Bounded read of a Kafka topic from a start position to its end.
+
+    Partitions that ``start`` leaves out are read from their earliest offset. With the
+    topic's number of ``partitions``, Kafka sends only what is asked for; without it, the
+    whole topic is read and earlier messages are filtered out.
+    """
+    offsets = "earliest" if partitions is None else kafka_starting_offsets(topic, start, partitions)
     reader = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", kafka_starting_offsets(topic, start))
+        .option("startingOffsets", offsets)
         .option("endingOffsets", "latest")
         .option("failOnDataLoss", "false")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return _kafka_frame(reader.load())
+    return from_position(_kafka_frame(reader.load()), start)
 
 
 def read_kafka_stream(
