@@ -40,7 +40,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
         raw.alias("raw"),
         F.sort_array(F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(0)))).alias("runs"),
     )
-    again = F.filter("runs", lambda x, i: F.coalesce((x["h"] == F.get("runs", i - 1)["h"]) | (x["h"] == F.get("runs", i + 1)["h"]), F.coalesce(x["h"] == F.get("runs", i - 1)["h"], x["h"] == F.get("runs", i + 1)["h"], F.lit(False))))
+    same = lambda x, i: F.coalesce(x["h"] == F.get("runs", i)["h"], F.lit(False))
+    again = F.filter("runs", lambda x, i: same(x, i - 1) | same(x, i + 1))
     plain = lambda x: F.regexp_replace(F.regexp_replace(F.lower(x), r"[0-9]+", "0"), r"[^\p{L}0]+", " ")
     line = lambda x: F.struct(F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.trim(plain(x))).alias("line"), F.length(x).cast("long").alias("chars"))
     rows = rows.withColumns({
