@@ -60,8 +60,8 @@ def _sets(width: int, runs: int):
                 paths.append(np.concatenate([_picked(own, run * 1000 + 1) for run in range(runs)]) if len(own) else [])
                 deeper.append([{"above": x, "path": y} for x in paths[-1] for y in _picked(own, int(x) % 2**62)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(tokens, pa.binary()), pa.array(paths, pa.list_(pa.int64())), pa.array(deeper, PATHS)],
-                ["doc_id", "set_id", "tokens", "paths", "deeper"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(ids, pa.int64()), pa.array(tokens, pa.binary()), pa.array(paths, pa.list_(pa.int64())), pa.array(deeper, PATHS)],
+                ["doc_id", "text_key", "set_id", "tokens", "paths", "deeper"],
             )
 
     return read
@@ -115,17 +115,18 @@ def _compare(threshold: float):
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
-    """Columns ``doc_id``, ``class_id``, ``n_links`` and ``n_copies``, one row per row of ``docs``.
+    """Columns ``doc_id``, ``text_key``, ``class_id``, ``n_links`` and ``n_copies``, one row per row of ``docs``.
 
     ``class_id`` is the same for documents that a chain of links joins; it is the smallest
     ``doc_id`` among them. ``n_links`` counts the other documents whose shingles have a Jaccard
     similarity of ``threshold`` or more, exact copies included, and ``n_copies`` those with the
     same shingles. A text of fewer than ``width`` words is one shingle. A null or wordless text
     links to nothing and is its own class. A null ``doc_id`` keeps a null class unless it has
-    links. Other columns of ``docs`` are ignored.
+    links. ``text_key`` is ``xxhash64(text)``, which tells rows with the same ``doc_id`` apart. Other
+    columns of ``docs`` are ignored.
     """
-    kinds = "doc_id long, set_id long, tokens binary, paths array<long>, deeper array<struct<above:long,path:long>>"
-    sets = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sets(width, runs_needed(threshold, recall)), kinds).checkpoint()
+    kinds = "doc_id long, text_key long, set_id long, tokens binary, paths array<long>, deeper array<struct<above:long,path:long>>"
+    sets = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(_sets(width, runs_needed(threshold, recall)), kinds).checkpoint()
     filled = sets.where("set_id is not null")
     classes = filled.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
 
@@ -157,8 +158,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
     marked = marked.withColumn("component", F.coalesce("component", "set_id")).checkpoint()
     names = marked.groupBy("component").agg(F.min("first_doc").alias("class_id"))
     marked = marked.join(names, "component").select("set_id", "class_id", "copies", F.coalesce("links", F.lit(0)).alias("links"))
-    return sets.select("doc_id", "set_id").join(marked, "set_id", "left").select(
+    return sets.select("doc_id", "text_key", "set_id").join(marked, "set_id", "left").select(
         "doc_id",
+        "text_key",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         F.coalesce("copies", F.lit(1)).alias("n_copies"),
@@ -167,4 +169,4 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key")
