@@ -1,28 +1,39 @@
 """The corpus pipeline: quality rules, near duplicates, benchmark passages, secrets, mixing.
 
 Each stage takes the documents that the stage before it kept and returns documents again; the
-last returns how much of each document the mix takes.
+last returns how much of each document the mix takes. A row is known by its ``doc_id`` and text
+together, so rows without a ``doc_id``, or with one that others have too, are judged by themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import decontaminate, mixing, quality, secret_scan, similar_sets
 from visitlens.session import fresh_path
 
 
+def row_key(text_key: Column) -> Column:
+    """What tells a row from all others but its exact repeats."""
+    return F.xxhash64("doc_id", text_key)
+
+
 def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    good = quality.judge(docs.select("doc_id", "source", "text")).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    """Documents that pass the quality rules. A null text has no words and fails."""
+    key = F.xxhash64(row_key(F.xxhash64("text")), "source")
+    good = quality.judge(docs.select(key.alias("key"), "source", "text")).where("kept").select("key").distinct()
+    return docs.join(good, key == good["key"], "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    first = similar_sets.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document of each group of near duplicates, by ``doc_id``; repeated rows count once.
+
+    A document without a ``doc_id`` goes if one of its group has one.
+    """
+    classes = similar_sets.near_duplicates(docs).where("doc_id <=> class_id")
+    first = classes.select(row_key(F.col("text_key")).alias("key")).distinct()
+    return docs.withColumn("key", row_key(F.xxhash64("text"))).join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
