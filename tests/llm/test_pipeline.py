@@ -18,3 +18,17 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert "abcdef123456" not in docs.where("doc_id = 44").first()["text"]
     mixed = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert mixed == {*range(30), 44}
+
+
+def test_rows_without_or_with_shared_numbers(spark):
+    """Made-up rows: repeated ones, two texts under one number, and texts without a number."""
+    text = lambda i: " ".join(f"d{i}w{k}" for k in range(80))
+    rows = [(1, text(1)), (1, text(1)), (2, text(2)), (2, "short"), (2, text(3)), (None, text(4)), (None, text(4)), (None, text(1)), (None, "short"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.reject_poor_text(spark, docs, "")
+    found = lambda d: sorted(((r["doc_id"] or 0, r["text"]) for r in d.collect()))
+    assert found(good) == sorted((i or 0, t) for i, t in rows if t and t != "short")
+    one_each = corpus_pipeline.keep_one_of_each_group(spark, good, "")
+    assert one_each.columns == docs.columns
+    assert found(one_each) == sorted([(1, text(1)), (2, text(2)), (2, text(3)), (0, text(4))])
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
