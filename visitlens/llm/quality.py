@@ -65,20 +65,22 @@ def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFr
     Rows that repeat are judged alike; ``row_id`` tells them apart.
     """
     rows = text_measures(docs).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    often = rows.select(F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("line").agg(F.count("*").alias("documents"))
     lines = rows.select("row_id", F.explode("lines").alias("x")).select("row_id", "x.line", "x.chars")
-    once = rows.select("gists", F.explode(F.array_distinct("lines.line")).alias("line"))
-    often = once.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_texts)
-    gists = once.join(often, "line").select("line", "documents", F.explode("gists").alias("gist")).groupBy("line", "documents", "gist").agg(F.count("*").alias("n"))
+    # Only lines that are common enough meet the gists of their texts.
+    common = lines.join(often.where(F.col("documents") > max_texts), "line").groupBy("row_id", "line", "documents").agg(F.sum("chars").alias("chars")).checkpoint()
+    gists = common.join(rows.select("row_id", "gists"), "row_id").select("line", "documents", F.explode("gists").alias("gist")).groupBy("line", "documents", "gist").agg(F.count("*").alias("n"))
     own = gists.groupBy("line", "documents").agg((F.count("*") / F.sum("n")).alias("own"))
     furniture = own.where((F.col("own") * F.col("documents") > max_texts) & (F.col("own") > LEAST_OWN)).select("line")
-    removed = lines.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"))
+    removed = common.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"))
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
+    rows = rows.withColumn("line_chars", total).drop("lines", "gists")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.join(removed, "row_id", "left").withColumns({
         "chars_removed": F.coalesce("chars_removed", F.lit(0)),
         "base_failed": failed,
-        "kept": ~failed & (total - F.coalesce("chars_removed", F.lit(0)) >= min_left * total),
-    }).drop("lines", "gists")
+        "kept": ~failed & (F.col("line_chars") - F.coalesce("chars_removed", F.lit(0)) >= min_left * F.col("line_chars")),
+    }).drop("line_chars")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
