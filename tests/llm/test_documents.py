@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from visitlens.llm import decontaminate, language_model, licenses, mixing, personal_data, quality, secret_scan, similar_sets
 
@@ -199,3 +200,10 @@ def test_personal_data_spans(spark, none):
     assert sum(len(found[i]["added"]) for i in range(20)) >= 16 and not any(found[i]["added"] for i in range(50, 70))
     assert found[90]["sure"] == [] and personal_data.find_personal_data(none).count() == 0
 
+
+
+def test_quality_rules_ignore_columns_named_like_their_own(spark):
+    docs = spark.createDataFrame([(1, "s", " ".join(f"w{k}" for k in range(60)))], "doc_id long, source string, text string")
+    extra = {name: F.lit("x") for name in ["words", "raw", "runs", "at", "lines", "gists", "line_chars", "row_id", "chars_removed", "kept", "n_words"]}
+    plain, named = quality.judge(docs), quality.judge(docs.withColumns(extra))
+    assert named.select(plain.columns).collect() == plain.collect()

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 GISTS = 16  # hashes that stand for a text when copies are told from other texts
+WORKING = ["words", "raw", "runs", "at", "lines", "gists", "line_chars"]  # columns that hold steps between
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 LEAST_OWN = 1 / 6  # of the gists of texts that share a line; near copies have fewer of their own
 
 
@@ -27,13 +29,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``lines`` (hash of host and normalised line, and characters) and ``gists``, the least hashes of
     the text's three-word windows. Near copies share most of their gists. A null text counts
-    as an empty one.
+    as an empty one. Columns of ``docs`` named like a measure or in ``WORKING`` are left out.
     """
+    docs = docs.drop(*MEASURES, *WORKING)
     rows = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("words", words_of(F.col("text")))
     raw = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     window = lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("i"))
     rows = rows.select(
-        *docs.drop("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "gists").columns,
+        *docs.drop("text").columns,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
@@ -64,7 +67,7 @@ def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFr
     characters stay. ``chars_removed`` says how many went. A null source is a host of its own.
     Rows that repeat are judged alike; ``row_id`` tells them apart.
     """
-    rows = text_measures(docs).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    rows = text_measures(docs.drop("chars_removed", "base_failed", "kept")).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     often = rows.select(F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("line").agg(F.count("*").alias("documents"))
     lines = rows.select("row_id", F.explode("lines").alias("x")).select("row_id", "x.line", "x.chars")
     # Only lines that are common enough meet the gists of their texts.
