@@ -175,20 +175,26 @@ def test_routed_build_equals_direct_build(spark, sf001, tmp_path):
     assert sorted(tuple(r) for r in routed.collect()) == sorted(tuple(r) for r in direct.collect())
 
 
-def test_update_from_routes_reads_only_newer_days(spark, tmp_path):
+def test_update_from_routes_counts_late_events_once(spark, tmp_path):
     from visitlens.plans import matrix as matrix_jobs
 
-    first = [_event("view", 1, "u1", 0), _event("buy", 2, "u2", 1)]
-    later = [_event("view", 1, "u1", DAY), _event("view", 1, "u3", DAY + 1)]
     routes, root = str(tmp_path / "routes"), str(tmp_path / "matrix")
-    ops.write_routes(ops.route_events(ops.decode_shop_messages(_messages(spark, first))), routes)
+    route = lambda events: ops.write_run(ops.route_events(ops.decode_shop_messages(_messages(spark, events))), routes)
+    rows = lambda matrix: {r["uid"]: (r["view_item_1"], r["buy_item_1"]) for r in matrix.collect()}
+    route([_event("view", 1, "u1", 3 * DAY), _event("buy", 2, "u2", 1)])
     matrix_jobs.build_from_routes(spark, routes, root)
-    ops.write_routes(
-        ops.route_events(ops.decode_shop_messages(_messages(spark, later))), routes, dynamic_overwrite=True
-    )
+    with pytest.raises(ValueError):
+        matrix_jobs.update_from_routes(spark, routes, root)
+    # One event of the snapshot's own day and one three days late: no newer day yet, so they wait.
+    route([_event("view", 1, "u1", 3 * DAY + 1), _event("buy", 2, "u2", 2)])
+    with pytest.raises(ValueError):
+        matrix_jobs.update_from_routes(spark, routes, root)
+    route([_event("view", 1, "u3", 4 * DAY)])
     updated = matrix_jobs.update_from_routes(spark, routes, root)
-    got = {r["uid"]: (r["view_item_1"], r["buy_item_1"]) for r in updated.collect()}
-    assert got == {"u1": (2, 0), "u2": (0, 1), "u3": (1, 0)}
+    assert rows(updated) == {"u1": (2, 0), "u2": (0, 2), "u3": (1, 0)}
+    assert rows(updated) == rows(matrix_jobs.build_from_routes(spark, routes, str(tmp_path / "rebuilt")))
+    route([_event("view", 1, "u3", 5 * DAY)])
+    assert rows(matrix_jobs.update_from_routes(spark, routes, root))["u3"] == (2, 0)
 
 
 def test_late_events_small_case(spark):

@@ -8,9 +8,11 @@ code serves batch frames and streams.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -78,20 +80,35 @@ def write_routes(
         writer.json(f"{prefix.rstrip('/')}/{route}")
 
 
-def read_routes(
-    spark, prefix: str, routes: Sequence[str] = ROUTES, after_date: str | None = None
-) -> DataFrame:
-    """Read routed events back from their date-partitioned folders.
+def write_run(routed: DataFrame, root: str) -> str:
+    """Write the routes of one run to a folder of their own, ``<root>/<run>``.
 
-    With ``after_date`` only the ``date_rep`` folders of later days are listed and
-    read (partition pruning).
+    The run is listed in the table ``<root>/runs`` once all its routes are written, so
+    readers never meet half a run. Returns the run's name.
     """
+    run = uuid.uuid4().hex
+    write_routes(routed, f"{root.rstrip('/')}/{run}")
+    listed = routed.sparkSession.createDataFrame([(run,)], "run string").coalesce(1)
+    listed.write.mode("append").parquet(f"{root.rstrip('/')}/runs")
+    return run
+
+
+def complete_runs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the runs listed under ``root``."""
+    return sorted(r["run"] for r in spark.read.parquet(f"{root.rstrip('/')}/runs").distinct().collect())
+
+
+def read_runs(spark: SparkSession, root: str, runs: Sequence[str]) -> DataFrame:
+    """The routed events of some runs, whatever their days."""
+    return reduce(DataFrame.unionByName, [read_routes(spark, f"{root.rstrip('/')}/{run}") for run in runs])
+
+
+def read_routes(spark: SparkSession, prefix: str, routes: Sequence[str] = ROUTES) -> DataFrame:
+    """Read routed events back from their date-partitioned folders."""
     schema = T.StructType(schemas.ROUTED_EVENT.fields + [T.StructField("date_rep", T.StringType())])
     frames = []
     for route in routes:
         frame = spark.read.schema(schema).json(f"{prefix.rstrip('/')}/{route}")
-        if after_date is not None:
-            frame = frame.where(F.col("date_rep") > after_date)
         frames.append(frame.select(*[f.name for f in schemas.ROUTED_EVENT.fields]))
     out = frames[0]
     for f in frames[1:]:
