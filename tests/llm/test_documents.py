@@ -62,6 +62,14 @@ def test_large_group_of_near_copies_keeps_every_link(spark, monkeypatch):
     assert sum(r["n_links"] for r in found) <= wanted
 
 
+def test_large_groups_that_share_nearly_all_shingles_meet(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK", 16)
+    page = lambda g: " ".join(f"g{g}w{k}" for k in range(60))
+    rows = [(40 * g + i, f"{page(g)} {i}", "", "", 0, "") for g in range(40) for i in range(40)]
+    found = similar_sets.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r["class_id"] == r["doc_id"] // 40 * 40 and r["n_links"] == 39 for r in found)
+
+
 def test_benchmark_hits_equal_brute_force(spark, docs, none):
     items = [(1, " ".join(PROSE.split()[25:40])), (2, "K1, k2; k3!"), (3, None), (4, ""), (5, "never seen at all"), (1, " ".join(PROSE.split()[25:40])), (10, "one")]
     table = spark.createDataFrame(items, "item_id long, text string")

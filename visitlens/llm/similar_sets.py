@@ -130,16 +130,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
     filled = sets.where("set_id is not null")
     classes = filled.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
 
-    def shared_buckets(paths: DataFrame) -> DataFrame:
-        """Buckets of two sets or more. Of those with the same members one is enough."""
+    def shared_buckets(paths: DataFrame, split: bool) -> DataFrame:
+        """Buckets of two sets or more. Of those with the same members one is enough if it is compared in full.
+
+        Buckets that are ``split`` again all stay: each split may part a pair that another keeps.
+        """
         sizes = paths.groupBy("path").agg(F.count("*").alias("members"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"))
-        sizes = sizes.where("members > 1").groupBy("who", "members").agg(F.min("path").alias("path"))
+        alone = F.when(F.lit(split) & (F.col("members") > BLOCK), F.col("path")).alias("alone")
+        sizes = sizes.where("members > 1").groupBy("who", "members", alone).agg(F.min("path").alias("path"))
         return paths.join(sizes, "path").select("path", "set_id", "members").checkpoint()
 
-    buckets = shared_buckets(filled.select("set_id", F.explode("paths").alias("path")).distinct())
+    buckets = shared_buckets(filled.select("set_id", F.explode("paths").alias("path")).distinct(), split=True)
     large = buckets.where(F.col("members") > BLOCK).select(F.col("path").alias("above")).distinct()
     deeper = filled.select("set_id", F.explode("deeper").alias("x")).select("set_id", "x.above", "x.path")
-    leaves = buckets.where(F.col("members") <= BLOCK).union(shared_buckets(deeper.join(large, "above").select("set_id", "path").distinct()))
+    leaves = buckets.where(F.col("members") <= BLOCK).union(shared_buckets(deeper.join(large, "above").select("set_id", "path").distinct(), split=False))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = leaves.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id", "path"), F.col("blocks")).cast("int"))
     spots = placed.groupBy("set_id").agg(F.collect_list(F.struct("path", "block", "blocks")).alias("spots"), F.sort_array(F.collect_set("path")).alias("leaves"))
