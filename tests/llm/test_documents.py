@@ -70,6 +70,13 @@ def test_large_groups_that_share_nearly_all_shingles_meet(spark, monkeypatch):
     assert all(r["class_id"] == r["doc_id"] // 40 * 40 and r["n_links"] == 39 for r in found)
 
 
+def test_chain_of_revisions_is_one_class(spark):
+    words = [f"w{k}" for k in range(600)]
+    rows = [(i, " ".join(words[8 * i : 8 * i + 100]), "", "", 0, "") for i in range(60)]
+    found = similar_sets.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["class_id"] for r in found} == {0} and {r["n_links"] for r in found} == {1, 2}
+
+
 def test_benchmark_hits_equal_brute_force(spark, docs, none):
     items = [(1, " ".join(PROSE.split()[25:40])), (2, "K1, k2; k3!"), (3, None), (4, ""), (5, "never seen at all"), (1, " ".join(PROSE.split()[25:40])), (10, "one")]
     table = spark.createDataFrame(items, "item_id long, text string")

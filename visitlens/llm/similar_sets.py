@@ -86,11 +86,23 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _firsts(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places, the first one that a chain of the links ``a``-``b`` joins it to."""
+    first = np.arange(n)
+    while (first[a] != first[b]).any():
+        low = np.minimum(first[a], first[b])
+        np.minimum.at(first, first[a], low)
+        np.minimum.at(first, first[b], low)
+        while (first[first] != first).any():
+            first = first[first]
+    return first
+
+
 def _compare(threshold: float):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links of each set in one pair of blocks, and the smallest set it links to."""
+        """Links of each set in one pair of blocks, and the smallest set that a chain of them leads to."""
         one, two = int(rows["block_a"].iloc[0]), int(rows["block_b"].iloc[0])
-        rows = rows.drop_duplicates("set_id")
+        rows = rows.drop_duplicates("set_id").sort_values("set_id")
         path, ids, copies = rows["path"].iloc[0], rows["set_id"].to_numpy(), rows["copies"].to_numpy()
         tokens = [np.frombuffer(x, np.uint32) for x in rows["tokens"]]
         earlier = [np.asarray(x, np.int64) for x in rows["leaves"]]
@@ -105,10 +117,11 @@ def _compare(threshold: float):
         near = same >= threshold * (size[a][:, None] + size[b][None, :] - same) - 1e-3
         near &= ids[a][:, None] != ids[b][None, :]
         near &= _shared(pick(earlier, a), pick(earlier, b)) == 0
+        left, right = np.nonzero(near)
+        least = ids[_firsts(a[left], b[right], len(ids))]
         found = []
         for at, to, hit in ((a, b, near), (b, a, near.T))[: 1 + (one != two)]:
-            least = np.where(hit, ids[to][None, :], np.iinfo(np.int64).max).min(axis=1)
-            found.append(pd.DataFrame({"set_id": ids[at], "links": hit @ copies[to], "least": least})[hit.any(axis=1)])
+            found.append(pd.DataFrame({"set_id": ids[at], "links": hit @ copies[to], "least": least[at]})[hit.any(axis=1)])
         return pd.concat(found)
 
     return links
