@@ -169,6 +169,15 @@ def test_scores_follow_counts(spark, docs, none, monkeypatch):
     assert language_model.score_texts(docs, none).where("n_known > 0").count() == 0
 
 
+def test_pairs_seen_once_count(spark):
+    rows = [(1, "rare pair"), (2, "common " * 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(language_model.score_texts(docs, docs))[1]
+    share = lambda n: (n + 1) / (2004 + 4 + 1)
+    # Each of the three pairs was seen once; the counts are those of "rare", "pair" and the end.
+    assert math.isclose(found["score"], sum(math.log10((1 + 50 * share(n)) / (n + 50)) for n in (1, 1, 2)), rel_tol=1e-9)
+
+
 def test_licenses_by_text_and_line(spark, none):
     mit = licenses.KNOWN[0][1]
     texts = {1: mit, 2: "Copyright (c) 2020 Nobody\n\n" + mit.upper().replace("COPYRIGHT HOLDERS", "copyright  owners"), 3: mit + " More.", 4: None, 5: "", 6: "A text.\nReleased under the MIT licence\nAll rights reserved"}

@@ -26,8 +26,7 @@ from visitlens.llm.words import mix, slices, word_hashes
 
 END = np.uint64(0x5D1F3A9B7C2E4F60)
 SLICE_BYTES = 64 << 20  # most that is broadcast at once, about
-LEAST = 2  # pairs seen once say nothing that their words don't
-STEP = 1.5  # quotient of one level of counts and the next
+STEP = 1.5  # quotient of one level of counts and the next; level 1 is a count of 1, level 2 one of 2
 PROBES = 4
 BITS_EACH = 12
 SEGMENT_BITS = 1 << 20
@@ -96,7 +95,7 @@ def _pair_counts(grams: np.ndarray, filters: np.ndarray) -> np.ndarray:
         for at in _bits(grams[left], level):
             seen &= (filters[segment[left], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
         left = left[seen]
-        out[left] = LEAST * STEP ** (level - 1)
+        out[left] = 1 if level == 1 else 2 * STEP ** (level - 2)
         level += 1
     return out
 
@@ -134,8 +133,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     grams = training.select("text").mapInArrow(_count, "gram long, pair boolean, n long").groupBy("pair", "gram").agg(F.sum("n").alias("n"))
-    level = F.floor(F.log(F.col("n") / LEAST) / F.log(F.lit(STEP)) + 1e-9).cast("int") + 1
-    grams = grams.where(f"not pair or n >= {LEAST}").withColumn("level", F.when(F.col("pair"), level)).checkpoint()
+    level = F.when(F.col("n") < 2, 1).otherwise(F.floor(F.log(F.col("n") / 2) / F.log(F.lit(STEP)) + 1e-9).cast("int") + 2)
+    grams = grams.withColumn("level", F.when(F.col("pair"), level)).checkpoint()
     total, distinct, entries = grams.agg(F.sum(F.expr("if(pair, 0, n)")), F.sum(F.expr("int(not pair)")), F.sum("level")).first()
     total, distinct, entries = total or 0, distinct or 0, entries or 0
     of = max(1, -(-(distinct * 16 + entries * BITS_EACH // 8) // SLICE_BYTES))
