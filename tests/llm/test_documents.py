@@ -123,6 +123,20 @@ def test_page_furniture_is_rejected_and_copies_are_not(spark):
     assert all(found[i]["kept"] for i in range(100, 140)) and found[200]["kept"]
 
 
+def test_furniture_is_counted_by_classes_of_near_copies(spark):
+    name = lambda i: chr(97 + i // 26) + chr(97 + i % 26)  # digits don't tell lines apart
+    own = lambda i: " ".join(f"t{name(i)}{name(k)}" for k in range(80))
+    footer = " ".join(f"footer {w}" for w in "abcdefgh")
+    rows = [(i, f"{own(0)} edit{i}\n{footer}", "", "site", 0, "") for i in range(1500)]
+    rows += [(2000 + i, f"{own(1 + i)}\n{footer}", "", "site", 0, "") for i in range(30)]
+    # Copies of one page with a few words of their own each: many hashes differ, yet it is one text.
+    body = "\n".join(" ".join(f"{w}{chr(97 + k)}" for k in range(20)) for w in ("lorem", "ipsum", "dolor", "amet", "elit"))
+    rows += [(3000 + i, f"{body}\n" + " ".join(f"n{i}k{k}" for k in range(8)), "", "blog", 0, "") for i in range(60)]
+    found = by_id(quality.judge(spark.createDataFrame(rows, SCHEMA)))
+    assert all(found[i]["chars_removed"] == len(footer) for i in [*range(1500), *range(2000, 2030)])
+    assert all(found[3000 + i]["kept"] for i in range(60))
+
+
 def test_apportionment_equals_highest_quotients(spark):
     shares = {1: 53.0, 2: 24.0, 3: 23.0, 4: 0.4, 5: 0.0, 6: 300.5}
     for seats in (0, 1, 3, 7, 100):

@@ -2,7 +2,7 @@
 
 A line that many documents of one host share is page furniture, not text. Lines are
 compared by hashes of their normalised form. Each line counts once in a document, and
-near copies of one document count as one text: the copies of a good page don't make its
+near copies form one class that counts once: the copies of a good page don't make its
 lines furniture. A document that consists of furniture for the most part is rejected.
 """
 
@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.llm.components import connected_components
+
 SPACE = r"[\x20\x09-\x0D]+"
-GISTS = 16  # hashes that stand for a text when copies are told from other texts
+GISTS = 64  # hashes that stand for a text when copies are told from other texts
+KEYS = 14  # runs of three gists by which near copies find each other
+ALIKE = 0.7  # part of their gists that near copies share
 WORKING = ["words", "raw", "runs", "at", "lines", "gists", "line_chars"]  # columns that hold steps between
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-LEAST_OWN = 1 / 6  # of the gists of texts that share a line; near copies have fewer of their own
 
 
 def words_of(text: Column | str) -> Column:
@@ -58,6 +61,25 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.aggregate(covers, F.lit(0), lambda a, b: a + b).cast("long")).drop("at")
 
 
+def copy_classes(texts: DataFrame) -> DataFrame:
+    """``row_id`` and ``copy_class`` of each row of ``texts``, by its ``gists``.
+
+    Texts with the same run of three gists are compared with the first of them. Chains of near
+    copies are one class. No text meets all others of its class.
+    """
+    texts = texts.select("row_id", "gists", F.xxhash64("gists").alias("node")).checkpoint()
+    kinds = texts.select("node", "gists").dropDuplicates(["node"]).checkpoint()
+    runs = F.transform(F.sequence(F.lit(0), F.lit(KEYS - 1)), lambda i: F.xxhash64(F.get("gists", i), F.get("gists", i + 1), F.get("gists", i + 2)))
+    keys = kinds.select("node", F.explode(F.array_distinct(runs)).alias("run"))
+    firsts = keys.groupBy("run").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    pairs = keys.join(firsts, "run").where("node <> first").select("node", "first").distinct()
+    pairs = pairs.join(kinds, "node").join(kinds.select(F.col("node").alias("first"), F.col("gists").alias("others")), "first")
+    least = F.slice(F.array_sort(F.array_union("gists", "others")), 1, GISTS)
+    near = F.size(F.array_intersect(least, F.array_intersect("gists", "others"))) >= ALIKE * F.size(least)
+    groups = connected_components(pairs.where(near).select("node", "first"), "node", "first")
+    return texts.join(groups, "node", "left").select("row_id", F.coalesce("component", "node").alias("copy_class"))
+
+
 def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFrame:
     """Rows of ``docs`` without their text, with their measures, ``base_failed`` and ``kept``.
 
@@ -70,11 +92,10 @@ def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFr
     rows = text_measures(docs.drop("chars_removed", "base_failed", "kept")).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     often = rows.select(F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("line").agg(F.count("*").alias("documents"))
     lines = rows.select("row_id", F.explode("lines").alias("x")).select("row_id", "x.line", "x.chars")
-    # Only lines that are common enough meet the gists of their texts.
-    common = lines.join(often.where(F.col("documents") > max_texts), "line").groupBy("row_id", "line", "documents").agg(F.sum("chars").alias("chars")).checkpoint()
-    gists = common.join(rows.select("row_id", "gists"), "row_id").select("line", "documents", F.explode("gists").alias("gist")).groupBy("line", "documents", "gist").agg(F.count("*").alias("n"))
-    own = gists.groupBy("line", "documents").agg((F.count("*") / F.sum("n")).alias("own"))
-    furniture = own.where((F.col("own") * F.col("documents") > max_texts) & (F.col("own") > LEAST_OWN)).select("line")
+    # Only texts with lines that are common enough are put into classes.
+    common = lines.join(often.where(F.col("documents") > max_texts), "line").groupBy("row_id", "line").agg(F.sum("chars").alias("chars")).checkpoint()
+    copies = copy_classes(rows.join(common.select("row_id").distinct(), "row_id", "left_semi"))
+    furniture = common.join(copies, "row_id").select("line", "copy_class").distinct().groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_texts).select("line")
     removed = common.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"))
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
     rows = rows.withColumn("line_chars", total).drop("lines", "gists")
