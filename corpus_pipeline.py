@@ -20,10 +20,12 @@ def row_key(text_key: Column) -> Column:
 
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. A null text has no words and fails."""
+    """Documents that pass the quality rules, without page furniture. A null text has no words and fails."""
     key = F.xxhash64(row_key(F.xxhash64("text")), "source")
-    good = quality.judge(docs.select(key.alias("key"), "source", "text")).where("kept").select("key").distinct()
-    return docs.join(good, key == good["key"], "left_semi")
+    good = quality.judge(docs.select(key.alias("key"), "source", "text")).where("kept").select("key", "removed").dropDuplicates(["key"])
+    text = quality.without_lines(F.col("text"), F.col("removed"))
+    kept = docs.withColumn("key", key).join(good, "key").withColumn("text", text)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,17 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert mixed == {*range(30), 44}
 
 
+def test_page_furniture_does_not_go_on(spark):
+    """Made-up pages of one site with the same footer."""
+    name = lambda i: chr(97 + i // 26) + chr(97 + i % 26)
+    text = lambda i: " ".join(f"{name(i)}{name(k)}" for k in range(70))
+    rows = [(i, f"{text(i)}\n\nAll about us\nend {name(i)}", "en", "site", 1) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r["doc_id"]: r for r in corpus_pipeline.reject_poor_text(spark, docs, "").collect()}
+    assert {i: r["text"] for i, r in found.items()} == {i: f"{text(i)}\n\nend {name(i)}" for i in range(30)}
+    assert all(r["n_chars"] == len(r["text"]) for r in found.values())
+
+
 def test_rows_without_or_with_shared_numbers(spark):
     """Made-up rows: repeated ones, two texts under one number, and texts without a number."""
     text = lambda i: " ".join(f"d{i}w{k}" for k in range(80))

@@ -26,6 +26,19 @@ def words_of(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+def line_key(line: Column) -> Column:
+    """Hash of the row's ``source`` and a line's normalised form."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), r"[^\p{L}0]+", " ")
+    return F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.trim(plain))
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines whose keys are in ``removed``; the others keep their order."""
+    # Blank lines have the key of lines without letters and digits, but are no lines of text.
+    stays = lambda x: ~x.rlike(r"[^\x20\x09-\x0D]") | ~F.array_contains(removed, line_key(x))
+    return F.when(F.size(removed) == 0, text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures of each whole text and its ``lines``, without the text itself.
 
@@ -48,8 +61,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
     same = lambda x, i: F.coalesce(x["h"] == F.get("runs", i)["h"], F.lit(False))
     again = F.filter("runs", lambda x, i: same(x, i - 1) | same(x, i + 1))
-    plain = lambda x: F.regexp_replace(F.regexp_replace(F.lower(x), r"[0-9]+", "0"), r"[^\p{L}0]+", " ")
-    line = lambda x: F.struct(F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.trim(plain(x))).alias("line"), F.length(x).cast("long").alias("chars"))
+    line = lambda x: F.struct(line_key(x).alias("line"), F.length(x).cast("long").alias("chars"))
     rows = rows.withColumns({
         "n_dup_lines": (F.size("raw") - F.size(F.array_distinct("raw"))).cast("long"),
         "lines": F.transform("raw", line),
@@ -81,27 +93,29 @@ def copy_classes(texts: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, max_texts: int = 20, min_left: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` without their text, with their measures, ``base_failed`` and ``kept``.
+    """Rows of ``docs`` without their text, with their measures, ``removed``, ``base_failed`` and ``kept``.
 
     A text fails at once with fewer than 50 words, or if over half of its words lie in
     three-word windows that repeat. Otherwise lines go that over ``max_texts`` different texts
     of the same ``source`` have, and the document fails if less than ``min_left`` of its
-    characters stay. ``chars_removed`` says how many went. A null source is a host of its own.
+    characters stay. ``chars_removed`` says how many went, and ``removed`` has the keys of the
+    lines, by which ``without_lines`` gives the text that is left. A null source is a host of its own.
     Rows that repeat are judged alike; ``row_id`` tells them apart.
     """
-    rows = text_measures(docs.drop("chars_removed", "base_failed", "kept")).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    rows = text_measures(docs.drop("chars_removed", "removed", "base_failed", "kept")).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     often = rows.select(F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("line").agg(F.count("*").alias("documents"))
     lines = rows.select("row_id", F.explode("lines").alias("x")).select("row_id", "x.line", "x.chars")
     # Only texts with lines that are common enough are put into classes.
     common = lines.join(often.where(F.col("documents") > max_texts), "line").groupBy("row_id", "line").agg(F.sum("chars").alias("chars")).checkpoint()
     copies = copy_classes(rows.join(common.select("row_id").distinct(), "row_id", "left_semi"))
     furniture = common.join(copies, "row_id").select("line", "copy_class").distinct().groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_texts).select("line")
-    removed = common.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"))
+    removed = common.join(furniture, "line").groupBy("row_id").agg(F.sum("chars").alias("chars_removed"), F.sort_array(F.collect_set("line")).alias("removed"))
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
     rows = rows.withColumn("line_chars", total).drop("lines", "gists")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.join(removed, "row_id", "left").withColumns({
         "chars_removed": F.coalesce("chars_removed", F.lit(0)),
+        "removed": F.coalesce("removed", F.array().cast("array<bigint>")),
         "base_failed": failed,
         "kept": ~failed & (F.col("line_chars") - F.coalesce("chars_removed", F.lit(0)) >= min_left * F.col("line_chars")),
     }).drop("line_chars")
