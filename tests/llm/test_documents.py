@@ -164,6 +164,15 @@ def test_mix_meets_targets(spark, docs, none):
     assert mixing.mix(docs).count() == len(TEXTS) and mixing.mix(none).count() == 0
 
 
+def test_small_source_meets_its_target_with_large_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 2000)
+    rows = [(i, "w " * 120, "", "big", 0, "") for i in range(2000)] + [(5000 + i, "w " * 12, "", "small", 0, "") for i in range(1000)]
+    found = mixing.mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in ("big", "small"):
+        own = [r for r in found if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 2 * 126  # words of two blocks
+
+
 def test_scores_follow_counts(spark, docs, none, monkeypatch):
     train = docs.where("doc_id % 2 = 0")
     tokens = lambda t: [w.lower() for w in SPACED.findall(t or "")] + [None]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.quality import words_of
 
-SHARDS = 1024  # parts of each source; no task orders more than one of them at a time
+SHARDS = 1024  # most parts of a source; no task orders more than one of them at a time
+SHARD_BLOCKS = 64  # blocks that a part holds at least, if its source has as many
 BLOCKS = 1 << 22  # blocks in the whole mix, or one for each token if those are fewer
 MOST_REPEATS = 3  # times that a document may be taken
 
@@ -76,11 +77,20 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17)
     block = F.greatest(F.lit(1), F.floor(F.col("all") / BLOCKS))
     sources = sources.withColumns({"one": F.lit(1), "block": block, "seats": F.floor(F.col("all") / block), "share": F.col("target")})
     sources = apportion(sources, "one").select("source", F.col("key").alias("origin"), "source_size", "target", "block", F.col("quota").alias("seats")).checkpoint()
+    shards_of = F.greatest(F.lit(1), F.least(F.lit(SHARDS), F.floor(F.col("source_size") / (F.col("block") * SHARD_BLOCKS)))).cast("long")
+    sources = sources.withColumn("n_shards", shards_of)
     parts = shards.join(sources, shards["source"].eqNullSafe(sources["source"])).drop(shards["source"])
-    parts = apportion(parts.withColumns({"key": F.col("shard"), "share": F.col("shard_size").cast("double")}), "origin")
-    words = F.least(F.col("quota") * F.col("block"), F.col("shard_size") * MOST_REPEATS)
-    parts = parts.select(F.col("source").alias("of"), F.col("shard").alias("part"), "source_size", "target", "shard_size", words.alias("words"))
-    held = rows.join(parts, rows["source"].eqNullSafe(parts["of"]) & (rows["shard"] == parts["part"]))
+    parts = parts.groupBy(*sources.columns, F.pmod("shard", "n_shards").alias("key")).agg(F.sum("shard_size").alias("shard_size"))
+    parts = apportion(parts.withColumn("share", F.col("shard_size").cast("double")), "origin")
+    # What a full shard can't take goes to the others of its source.
+    won, most = F.col("quota") * F.col("block"), F.col("shard_size") * MOST_REPEATS
+    parts = parts.withColumns({"words": F.least(won, most), "room": most - F.least(won, most), "over": won - F.least(won, most)})
+    whole = Window.partitionBy("origin")
+    before = F.coalesce(F.sum("room").over(whole.orderBy("key").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    words = F.col("words") + F.greatest(F.lit(0), F.least(F.col("room"), F.sum("over").over(whole) - before))
+    parts = parts.select(F.col("source").alias("of"), F.col("key").alias("part"), "n_shards", "source_size", "target", "shard_size", words.alias("words"))
+    parts = parts.withColumn("of_shard", F.explode(F.sequence("part", F.lit(SHARDS - 1).cast("long"), "n_shards"))).drop("n_shards")
+    held = rows.join(parts, rows["source"].eqNullSafe(parts["of"]) & (rows["shard"] == parts["of_shard"])).drop("of_shard")
     order = Window.partitionBy("of", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     held = held.withColumn("end", end).withColumn("total", F.greatest("shard_size", F.lit(1)))
