@@ -8,15 +8,17 @@ multinomial logistic regression and decodes the predicted index back to a label.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.functions import age_band
+from visitlens.operators.common import broadcast_if_small
 from visitlens.operators.weblogs import domain_bags
 
 LABEL = "gender_age"
@@ -38,6 +40,13 @@ def default_classifier() -> LogisticRegression:
     return LogisticRegression(maxIter=MAX_ITER, regParam=REG_PARAM, family="multinomial")
 
 
+def candidate_classifiers() -> dict[str, Estimator]:
+    """Classifiers to choose from, by name: logistic regressions of three L2 weights and naive Bayes."""
+    weights = [0.001, 0.01, 0.1]
+    logistic = {f"logistic_{w}": LogisticRegression(maxIter=MAX_ITER, regParam=w, family="multinomial") for w in weights}
+    return logistic | {"naive_bayes": NaiveBayes(modelType="multinomial")}
+
+
 def fit_label_indexer(bags: DataFrame, label_col: str = LABEL) -> StringIndexerModel:
     """Label index by number of bags, most frequent first, ties alphabetical."""
     return StringIndexer(
@@ -130,6 +139,56 @@ def holdout_accuracy(bags: DataFrame, classifier=None, test_digits: str = "012")
     )
 
 
+def compare_classifiers(bags: DataFrame, candidates: Mapping[str, Estimator], groups: int = 3) -> DataFrame:
+    """Per candidate: the bags, those predicted correctly, and whether it is the best (``chosen``).
+
+    Users are split into ``groups``, so all bags of a user lie in one; every candidate predicts a
+    group from what it learned on the others. Ties go to the earlier candidate. Vocabulary and
+    label order are learned once for each group and shared by the candidates.
+    """
+    stored = bags.select("uid", LABEL, BAGS).where(F.col(LABEL).isNotNull()).withColumn("_group", F.pmod(F.xxhash64("uid"), F.lit(groups)))
+    stored = stored.checkpoint(eager=True)
+    correct = dict.fromkeys(candidates, 0)
+    for group in range(groups):
+        learned, unseen = stored.where(F.col("_group") != group), stored.where(F.col("_group") == group)
+        if learned.isEmpty():
+            continue
+        indexer = fit_label_indexer(learned)
+        counter = CountVectorizer(inputCol=BAGS, outputCol="features", vocabSize=2**31 - 1).fit(learned)
+        features = indexer.transform(counter.transform(learned)).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        predicted = counter.transform(unseen)
+        for name, classifier in candidates.items():
+            columns = {"featuresCol": "features", "labelCol": "label", "predictionCol": name, "rawPredictionCol": "", "probabilityCol": ""}
+            own = classifier.copy({classifier.getParam(k): v for k, v in columns.items()})
+            predicted = own.fit(features).transform(predicted)
+        labels = F.array(*[F.lit(x) for x in indexer.labels])
+        hits = [F.count_if(F.get(labels, F.col(f"`{name}`").cast("int")) == F.col(LABEL)) for name in candidates]
+        for name, n in zip(candidates, predicted.agg(*hits).first()):
+            correct[name] += n
+        features.unpersist()
+    best = max(correct, key=correct.get)
+    rows = [(name, stored.count(), n, name == best) for name, n in correct.items()]
+    return bags.sparkSession.createDataFrame(rows, "candidate string, bags long, correct long, chosen boolean")
+
+
+def complete_profiles(clients: DataFrame, logs: DataFrame, model: PipelineModel) -> DataFrame:
+    """Clients with gender and age band; what is missing is predicted from the domains they visit.
+
+    ``predicted`` marks clients that lack a value and have visited a domain. Known values stay.
+    """
+    lacking = F.col("gender").isNull() | F.col("age").isNull()
+    asked = broadcast_if_small(clients.where(lacking).select("uid"))
+    labels = score(model, logs.join(asked, "uid", "left_semi")).withColumnRenamed(LABEL, "_label")
+    guess = F.split("_label", ":", 2)
+    predicted = F.col("_label").isNotNull()
+    return clients.join(labels, "uid", "left").select(
+        "uid",
+        F.coalesce("gender", guess[0]).alias("gender"),
+        F.when(F.col("age").isNull() & predicted, guess[1]).otherwise(age_band("age")).alias("age_cat"),
+        predicted.alias("predicted"),
+    )
+
+
 def score(model: PipelineModel, logs: DataFrame, keys: Sequence[str] = ("uid",)) -> DataFrame:
     """Predict a label for every group of ``keys`` of nested web logs (batch)."""
     return predict(model, domain_bags(logs, list(keys)), list(keys))

@@ -66,9 +66,11 @@ class DomainBagger(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return grouped.select(*keys, bag.alias(out))
 
 
-class DomainClassifier(Estimator):
+class DomainClassifier(Estimator, MLReadable, MLWritable):
     """Learns the label of a bag of domains; the classifier is a parameter.
 
+    It can be saved and loaded unfitted, alone or in a pipeline, with its classifier and columns.
+
     ``classifier`` is any MLlib classifier with features, label and prediction
     columns; by default a multinomial logistic regression (L2 0.001, 10 iterations).
     Bags without a label are ignored in training.
@@ -84,6 +86,34 @@ class DomainClassifier(Estimator):
         fitted = clf.train(dataset, self.classifier, self.labelCol, self.bagsCol)
         return DomainClassifierModel(fitted)
 
+    def write(self) -> MLWriter:
+        return _EstimatorWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _EstimatorReader()
+
+
+class _EstimatorWriter(MLWriter):
+    def __init__(self, instance: DomainClassifier):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        columns = {"bagsCol": self.instance.bagsCol, "labelCol": self.instance.labelCol}
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sc, extraMetadata=columns)
+        classifier = self.instance.classifier or clf.default_classifier()
+        classifier.write().overwrite().save(f"{path.rstrip('/')}/classifier")
+
+
+class _EstimatorReader(MLReader):
+    def load(self, path: str) -> DomainClassifier:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sc)
+        classifier = DefaultParamsReader.loadParamsInstance(f"{path.rstrip('/')}/classifier", self.sc)
+        estimator = DomainClassifier(classifier, metadata["bagsCol"], metadata["labelCol"])
+        estimator._resetUid(metadata["uid"])
+        return estimator
+
 
 class DomainClassifierModel(Model, MLReadable, MLWritable):
     """A fitted ``DomainClassifier``: appends ``prediction`` (a label) to each bag."""

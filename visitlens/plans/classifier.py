@@ -3,7 +3,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Mapping
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,30 @@ def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> Pipeli
     return ops.load_model(model_path) if model_path else fit_and_save(spark, data_dir)
 
 
+def choose_audience_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, candidates: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Compare classifiers on users they haven't seen and save the best one.
+
+    ``<output>/unfitted`` holds a pipeline from raw visit rows to a label, to be loaded and fitted again
+    later; ``<output>/model`` the classifier fitted on all bags, as the scoring jobs load it.
+    """
+    out = output or fresh_path(spark, "chosen_classifier")
+    candidates = candidates or ops.candidate_classifiers()
+    bags = training_bags(spark, data_dir)
+    compared = ops.compare_classifiers(bags, candidates)
+    best = candidates[compared.where("chosen").first()["candidate"]]
+    staged_pipeline(best).write().overwrite().save(f"{out}/unfitted")
+    ops.save_model(ops.train(bags, best), f"{out}/model")
+    return compared
+
+
+def complete_client_profiles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Clients' missing gender or age band, filled with what the saved model predicts from their visits."""
+    clients = read_table(spark, data_dir, "client_profiles")
+    return ops.complete_profiles(clients, read_table(spark, data_dir, "weblogs"), _model(spark, data_dir, model_path))
+
+
 def dashboard_daily_predictions(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitlens.operators import audience
 from visitlens.operators import clicks as ops
 from visitlens.session import fresh_path
 from visitlens.sources import read_table, read_tsv, write_quarantine, write_tsv_report
@@ -82,6 +83,21 @@ def cohort_category_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_relevance_scores(clicks, _cohort(spark, data_dir), categories)
 
 
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users outside the cohort, scored by how characteristic of it the domains they click are."""
+    return audience.lookalike_audience(clean_click_log(spark, data_dir), _cohort(spark, data_dir))
+
+
+def cohort_relevance_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relevance of domains to the cohort in each ISO week."""
+    return audience.relevance_by_week(audience.timed_clicks(_raw_clicks(spark, data_dir)), _cohort(spark, data_dir))
+
+
+def click_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most clicks of each user within a minute, to tell crawlers from people."""
+    return audience.click_rate_peaks(audience.timed_clicks(_raw_clicks(spark, data_dir)))
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _CHECKED_CLICKS_SQL = r"""
@@ -151,3 +167,37 @@ SELECT category, cohort_visits, visits,
 FROM cat_counts WHERE cohort_visits > 0
 """
 )
+
+LOOKALIKE_AUDIENCE_SQL = _CHECKED_CLICKS_SQL + """
+SELECT c.uid, CAST(count(*) AS BIGINT) AS clicks, avg(coalesce(s.relevance, 0)) AS score
+FROM clean c LEFT JOIN scores s ON c.domain = s.domain
+WHERE c.uid NOT IN (SELECT uid FROM cohort) GROUP BY c.uid
+"""
+
+_TIMED_CLICKS_SQL = _CHECKED_CLICKS_SQL + r"""
+, timed AS (
+  SELECT uid_n AS uid, domain,
+    TRY_CAST(regexp_extract(ts, '^[0-9]+') AS BIGINT) * 1000
+      + CAST(rpad(substr(regexp_extract(ts, '\.([0-9]+)$', 1), 1, 3), 3, '0') AS BIGINT) AS ms
+  FROM checked WHERE reason IS NULL AND regexp_matches(ts, '^[0-9]+(\.[0-9]+)?$')
+    AND TRY_CAST(regexp_extract(ts, '^[0-9]+') AS BIGINT) <= 253402300799)
+"""
+
+COHORT_RELEVANCE_BY_WEEK_SQL = _TIMED_CLICKS_SQL + """
+, weekly AS (
+  SELECT strftime(make_timestamp(t.ms * 1000), '%G-W%V') AS week, t.domain,
+    CAST(count(m.uid) AS BIGINT) AS cohort_visits, CAST(count(*) AS BIGINT) AS visits
+  FROM timed t LEFT JOIN cohort m ON t.uid = m.uid GROUP BY ALL)
+SELECT *, cohort_visits::DOUBLE * cohort_visits::DOUBLE
+  / (visits::DOUBLE * (sum(cohort_visits) OVER (PARTITION BY week))::DOUBLE) AS relevance
+FROM weekly WHERE cohort_visits > 0
+"""
+
+CLICK_RATE_PEAKS_SQL = _TIMED_CLICKS_SQL + """
+, rates AS (
+  SELECT uid, ms, count(*) OVER (PARTITION BY uid ORDER BY ms RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING) AS rate
+  FROM timed)
+SELECT uid, CAST(count(*) AS BIGINT) AS clicks, CAST(max(rate) AS BIGINT) AS peak,
+  arg_max(ms, (rate, -ms)) AS peak_ts
+FROM rates GROUP BY uid
+"""

@@ -39,9 +39,13 @@ def route_topic(
     start_at: str | Mapping[int, int] = "earliest",
     dynamic_overwrite: bool = False,
     tz: str = "UTC",
+    partitions: int | None = None,
 ) -> None:
-    """Read the shop topic from a start position and route views and buys by day."""
-    messages = read_kafka(spark, servers, topic, start_at)
+    """Read the shop topic from a start position and route views and buys by day.
+
+    With the topic's number of ``partitions``, Kafka sends no message before the start position.
+    """
+    messages = read_kafka(spark, servers, topic, start_at, partitions=partitions)
     routed = shop_ops.route_events(shop_ops.decode_shop_messages(messages), tz=tz)
     shop_ops.write_routes(routed, prefix, dynamic_overwrite=dynamic_overwrite)
 
@@ -54,6 +58,20 @@ def start_routing_stream(
     return shop_stream.start_routing(messages, prefix, checkpoint)
 
 
+def start_unique_events(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    start_at: str | Mapping[int, int] = "earliest",
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Load each event of the topic once into a Parquet table partitioned by day."""
+    messages = read_kafka_stream(spark, servers, topic, MAX_OFFSETS_PER_TRIGGER, start=start_at, partitions=partitions)
+    return start(shop_stream.unique_events(messages), checkpoint, path=table, partition_by=["date"])
+
+
 def start_hourly_sales(
     spark: SparkSession,
     servers: str,

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from visitlens.operators import ratings as ops
+from visitlens.operators import recommend
 from visitlens.session import fresh_path
 from visitlens.sources import read_table, write_json_report
 
@@ -55,6 +57,24 @@ def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.film_rating_summary(_ratings(spark, data_dir))
 
 
+RECOMMENDATION_SCHEMA = "user_id string, rank int, film_id string, score double"
+
+
+def film_recommendations(spark: SparkSession, data_dir: str, model_path: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` unrated films with the highest predicted rating for each user.
+
+    The fitted taste factors are saved under ``model_path``, replacing an earlier model, and the
+    recommendations come from the saved model. The folder ``<model_path>_ids`` numbers its users and films.
+    """
+    path = model_path or fresh_path(spark, "film_tastes")
+    rated = recommend.user_film_ratings(_ratings(spark, data_dir))
+    if rated.isEmpty():
+        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
+    recommend.fit_tastes(rated).write().overwrite().save(path)
+    rated.write.mode("overwrite").parquet(f"{path}_ids")
+    return recommend.unrated_films(ALSModel.load(path), rated, k)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _COUNTS_SQL = f"""

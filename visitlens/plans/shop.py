@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitlens.operators import baskets
 from visitlens.operators import shop as ops
 from visitlens.session import fresh_path
 from visitlens.sources import decode_messages, from_position, read_table, schemas, write_quarantine
@@ -109,6 +110,12 @@ def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> Da
     return ops.approx_price_quantiles(shop_events(spark, data_dir))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items with common buyers, and their lift."""
+    bought = shop_events(spark, data_dir).where("event_type = 'buy' AND uid IS NOT NULL AND item_id IS NOT NULL")
+    return baskets.items_bought_together(bought)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _DECODED_SQL = r"""
@@ -205,3 +212,15 @@ SELECT shop_category, CAST(rank AS INTEGER) AS rank, item_id, buys FROM (
         GROUP BY ALL))
 WHERE rank <= 5
 """
+
+ITEMS_BOUGHT_TOGETHER_SQL = _DECODED_SQL + """
+, bought AS (SELECT DISTINCT uid, item_id FROM decoded
+  WHERE event_type = 'buy' AND uid IS NOT NULL AND item_id IS NOT NULL),
+buyers AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+pairs AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n
+  FROM bought a JOIN bought b ON a.uid = b.uid AND a.item_id < b.item_id GROUP BY ALL)
+SELECT item_a, item_b, CAST(x.n AS BIGINT) AS buyers_a, CAST(y.n AS BIGINT) AS buyers_b,
+  CAST(p.n AS BIGINT) AS buyers_both,
+  p.n::DOUBLE * (SELECT count(DISTINCT uid) FROM bought) / (x.n::DOUBLE * y.n) AS lift
+FROM pairs p JOIN buyers x ON item_a = x.item_id JOIN buyers y ON item_b = y.item_id
+"""

@@ -13,6 +13,8 @@ For a live deployment, read the topic with
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +28,17 @@ from visitlens.plans.shop import (
     HOURLY_SALES_BY_CATEGORY_SQL,
     HOURLY_SALES_METRICS_SQL,
     ROUTE_SHOP_EVENTS_SQL,
+    _DECODED_SQL,
 )
 from visitlens.plans.weblogs import _VALID_VISITS_SQL
 from visitlens.session import fresh_path
 from visitlens.sources import schemas
-from visitlens.sources.messages import kafka_writer_options
+from visitlens.sources.messages import from_position, kafka_writer_options
 from visitlens.streaming import shop as shop_stream
 from visitlens.streaming import weblogs as web_stream
 from visitlens.streaming.io import (
     CAUGHT_UP,
+    ONE_BATCH,
     batch_folders,
     latest_rows,
     read_batches,
@@ -119,6 +123,23 @@ def route_shop_events_stream(
     return shop_ops.read_routes(spark, out)
 
 
+def unique_shop_events_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    start_at: str | Mapping[int, int] = "earliest",
+) -> DataFrame:
+    """Load each event of the topic once into a table partitioned by ``date``.
+
+    ``start_at`` may give the first offset of some partitions; the others start at the earliest.
+    """
+    out, cp = _paths(spark, "unique_shop_events", output, checkpoint)
+    events = shop_stream.unique_events(from_position(_messages(spark, data_dir), start_at))
+    run_until_caught_up(start(events, cp, "append", sink_format="parquet", path=out, partition_by=["date"], trigger=ONE_BATCH))
+    return spark.read.schema(schemas.ROUTED_EVENT).parquet(out)
+
+
 def user_item_counts_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -197,6 +218,12 @@ HOURLY_SALES_BY_CATEGORY_STREAM_SQL = HOURLY_SALES_BY_CATEGORY_SQL
 ROUTE_SHOP_EVENTS_STREAM_SQL = ROUTE_SHOP_EVENTS_SQL
 USER_ITEM_COUNTS_STREAM_SQL = USER_ITEM_COUNTS_SQL
 
+UNIQUE_SHOP_EVENTS_STREAM_SQL = _DECODED_SQL + """
+SELECT event_type, category, item_id, item_price, uid, "timestamp",
+  strftime(make_timestamp("timestamp" * 1000), '%Y%m%d') AS date
+FROM (SELECT DISTINCT value, event_type, category, item_id, item_price, uid, "timestamp" FROM decoded WHERE is_object)
+"""
+
 DOMAIN_VISITS_STREAM_SQL = _VALID_VISITS_SQL + """
 SELECT domain, CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT uid) AS BIGINT) AS users
 FROM valid GROUP BY domain

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitlens.operators import journeys
 from visitlens.operators import weblogs as ops
 from visitlens.session import fresh_path
 from visitlens.sources import read_table, write_quarantine
@@ -24,6 +25,18 @@ def flatten_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_visits(spark, data_dir)
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits in sessions that end after half an hour without a visit."""
+    return journeys.visit_sessions(valid_visits(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop purchases credited to the domain that their buyer visited last before them."""
+    shop = read_table(spark, data_dir, "shop_visits")
+    bought = shop.where("event_type = 'buy' AND uid IS NOT NULL AND timestamp IS NOT NULL")
+    return journeys.purchase_attribution(valid_visits(spark, data_dir), bought)
+
+
 def weblog_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Write rows without visits and unusable visits, with a reason, to quarantine."""
     path = quarantine or fresh_path(spark, "weblog_rejects")
@@ -177,3 +190,25 @@ WHERE rank <= 50
 APPROX_TOP_DOMAINS_SQL = _VALID_VISITS_SQL + """
 SELECT domain, CAST(count(*) AS BIGINT) AS n FROM valid GROUP BY domain ORDER BY n DESC, domain LIMIT 100
 """
+
+VISIT_SESSIONS_SQL = _VALID_VISITS_SQL + """
+, marked AS (
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER w <= 1800000 THEN 0 ELSE 1 END AS begins
+  FROM valid WINDOW w AS (PARTITION BY uid ORDER BY "timestamp")),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY uid ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT uid, min("timestamp") AS start_ts, max("timestamp") AS end_ts, CAST(count(*) AS BIGINT) AS visits,
+  CAST(count(DISTINCT domain) AS BIGINT) AS domains, first(domain ORDER BY "timestamp", domain) AS entry_domain
+FROM numbered GROUP BY uid, session
+"""
+
+PURCHASE_ATTRIBUTION_SQL = _VALID_VISITS_SQL + """
+, moments AS (SELECT uid, "timestamp", min(domain) AS domain FROM valid GROUP BY ALL),
+credited AS (
+  SELECT b.uid, b.item_price, m.domain
+  FROM (SELECT * FROM shop_visits WHERE event_type = 'buy' AND uid IS NOT NULL AND "timestamp" IS NOT NULL) b
+  ASOF LEFT JOIN moments m ON b.uid = m.uid AND b."timestamp" >= m."timestamp")
+SELECT domain, CAST(count(*) AS BIGINT) AS purchases, CAST(count(DISTINCT uid) AS BIGINT) AS buyers,
+  CAST(sum(item_price) AS BIGINT) AS revenue
+FROM credited GROUP BY domain
+"""

@@ -4,15 +4,42 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.sources import schemas
 
+# Inputs that also come as raw text (``<name>.tsv``) or as JSON lines (``<name>.json``).
+RAW_TEXT = {"click_log": schemas.CLICK_LOG, "film_ratings": schemas.RATINGS}
+RAW_JSON = {
+    "weblogs": schemas.WEBLOGS,
+    "labelled_weblogs": schemas.LABELLED_WEBLOGS,
+    "dated_weblogs": schemas.DATED_WEBLOGS,
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read an input from a folder: the Parquet table ``<name>.parquet`` or, without one, its raw form.
+
+    Raw forms are ``click_log.tsv`` and ``film_ratings.tsv`` (tab-separated, no header, lines may
+    lack fields), the web logs as JSON lines in ``<name>.json``, and the cohort document
+    ``autousers.json``. So every job runs on raw files as well as on tables.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(f"{path}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if name in RAW_TEXT:
+            return read_tsv(spark, f"{path}.tsv", RAW_TEXT[name])
+        if name in RAW_JSON:
+            return read_json_lines(spark, f"{path}.json", RAW_JSON[name])
+        if name == "autousers":
+            return read_cohort_document(spark, f"{path}.json")
+        raise
 
 
 # What a report writes for characters that would break its lines or fields.

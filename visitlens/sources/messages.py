@@ -159,19 +159,25 @@ def read_kafka_stream(
     topic: str,
     max_offsets_per_trigger: int = 5000,
     options: Mapping[str, str] | None = None,
+    start: str | Mapping[int, int] = "earliest",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Stream a Kafka topic from the earliest offset, a bounded number per trigger."""
+    """Stream a Kafka topic, a bounded number of offsets per trigger.
+
+    It begins at the earliest offset or at a start position, as :func:`read_kafka` does.
+    """
+    offsets = "earliest" if partitions is None else kafka_starting_offsets(topic, start, partitions)
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", offsets)
         .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .option("failOnDataLoss", "false")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return _kafka_frame(reader.load())
+    return from_position(_kafka_frame(reader.load()), start)
 
 
 def kafka_writer_options(servers: str, topic: str) -> dict[str, str]:

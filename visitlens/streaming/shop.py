@@ -5,18 +5,25 @@
   windows that ended at or before the watermark are dropped;
 * :func:`start_routing` - routes views and buys into date-partitioned JSON folders
   through file sinks, which commit each micro-batch exactly once;
-* :func:`item_counts` - running per-user item view and buy counts.
+* :func:`item_counts` - running per-user item view and buy counts;
+* :func:`unique_events` - each event once, although the topic delivers some twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from visitlens.functions import day_key
 from visitlens.operators import matrix as mx
 from visitlens.operators import shop as ops
 from visitlens.sources import decode_messages, schemas
+from visitlens.sources.messages import parsed_objects, typed_field
 from visitlens.streaming.io import start
 
 DEFAULT_WATERMARK = "1 hour"
@@ -71,3 +78,46 @@ def start_routing(
 def item_counts(messages: DataFrame) -> DataFrame:
     """Running ``(uid, feature, n)`` counts of complete views and buys."""
     return mx.user_item_counts(mx.item_events(decoded_events(messages)))
+
+
+# How long after its last delivery a message is remembered, in arrival time.
+REMEMBERED = "1 day"
+CHECK_EVERY_MS = 3_600_000
+
+
+def _first_delivery(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The message if it is new. Its state is the latest arrival; a timer asks now and then whether that is long ago.
+
+    The timer runs on the clock, but what it compares are arrivals. So a stream that stood still for
+    days forgets nothing that it still needs when it goes on.
+    """
+    if state.hasTimedOut:
+        if state.getCurrentWatermarkMs() > state.get[0]:
+            state.remove()
+        else:
+            state.setTimeoutDuration(CHECK_EVERY_MS)
+        return
+    arrived = max(int(frame["arrived"].max()) for frame in rows)
+    if state.exists:
+        arrived = max(arrived, state.get[0])
+    else:
+        yield pd.DataFrame({"value": [key[0]]})
+    state.update((arrived,))
+    state.setTimeoutDuration(CHECK_EVERY_MS)
+
+
+def unique_events(messages: DataFrame, remembered: str = REMEMBERED) -> DataFrame:
+    """Every distinct message that is a whole JSON object once, decoded, with its UTC day as ``date``.
+
+    Messages with exactly the same text are deliveries of one event. No message is dropped for being
+    late: the watermark only tells how far arrivals have come, so that messages not delivered again for
+    ``remembered`` can be forgotten. That time covers the hour within which a topic repeats itself and how
+    far one partition may be read behind another.
+    """
+    arrivals = messages.select("value", "kafka_ts", F.unix_millis("kafka_ts").alias("arrived")).withWatermark("kafka_ts", remembered)
+    first = arrivals.groupBy("value").applyInPandasWithState(
+        _first_delivery, "value string", "arrived long", "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    fields = [typed_field(F.col("_obj"), f.name, f.dataType).alias(f.name) for f in schemas.SHOP_EVENT.fields]
+    whole = parsed_objects(first, []).where(F.col("_obj").isNotNull()).select(*fields)
+    return whole.withColumn("date", day_key("timestamp"))
