@@ -157,12 +157,12 @@ def compare_classifiers(bags: DataFrame, candidates: Mapping[str, Estimator], gr
         counter = CountVectorizer(inputCol=BAGS, outputCol="features", vocabSize=2**31 - 1).fit(learned)
         features = indexer.transform(counter.transform(learned)).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         predicted = counter.transform(unseen)
-        for name, classifier in candidates.items():
-            columns = {"featuresCol": "features", "labelCol": "label", "predictionCol": name, "rawPredictionCol": "", "probabilityCol": ""}
+        for place, classifier in enumerate(candidates.values()):
+            columns = {"featuresCol": "features", "labelCol": "label", "predictionCol": f"_guess{place}", "rawPredictionCol": "", "probabilityCol": ""}
             own = classifier.copy({classifier.getParam(k): v for k, v in columns.items()})
             predicted = own.fit(features).transform(predicted)
         labels = F.array(*[F.lit(x) for x in indexer.labels])
-        hits = [F.count_if(F.get(labels, F.col(f"`{name}`").cast("int")) == F.col(LABEL)) for name in candidates]
+        hits = [F.count_if(F.get(labels, F.col(f"_guess{place}").cast("int")) == F.col(LABEL)) for place in range(len(candidates))]
         for name, n in zip(candidates, predicted.agg(*hits).first()):
             correct[name] += n
         features.unpersist()
