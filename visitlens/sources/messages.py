@@ -72,9 +72,13 @@ def parsed_objects(messages: DataFrame, keep: list[str], value: str = "value") -
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
-    parsed = parse_once(messages, keep, F.when(text.rlike(r"^\s*\{"), wrapped), "_all")
-    whole = (F.try_variant_get("_all", "$[1]", "string") == "end") & F.try_variant_get("_all", "$[2]", "string").isNull()
-    return parse_once(parsed, keep, F.when(whole, F.try_variant_get("_all", "$[0]", "variant")), "_obj")
+
+    def first_if_whole(values: Column) -> Column:
+        second, third = F.try_variant_get(values, "$[1]", "string"), F.try_variant_get(values, "$[2]", "variant")
+        return F.when((second == "end") & third.isNull(), F.try_variant_get(values, "$[0]", "variant"))
+
+    checked = F.transform(F.array(F.when(text.rlike(r"^\s*\{"), wrapped)), first_if_whole)
+    return messages.select(*keep, F.explode(checked).alias("_obj"))
 
 
 def encode_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
