@@ -32,6 +32,7 @@ from visitlens.llm.words import slices
 from visitlens.session import fresh_path
 
 SEQUENCE = 2048
+MARKS = ".,;:!?"
 END = 1  # token behind each document
 SPREAD = 64  # ranks are counted in so many groups for each length, as many documents may share a length
 KNOWN_WORDS = 1_000_000  # words whose tokens a worker remembers, about
@@ -50,6 +51,12 @@ def _model(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return model, {}
 
 
+def _parts(word: str) -> list[str]:
+    """A word and the marks behind it, which share no token."""
+    stem = word.rstrip(MARKS)
+    return [stem, word[len(stem) :]] if stem != word and stem[-1:].isalpha() else [word]
+
+
 def _learn(model: Tokenizer, words: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
     """Words with the bytes of their token ids."""
     ids = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
@@ -61,7 +68,7 @@ def _learn(model: Tokenizer, words: list[str], kind: str) -> Iterator[tuple[str,
 
 
 def _tokenise(tokenizer: Broadcast, end: int, kind: str):
-    """Token ids of whole texts. No token spans white space, so each word is tokenised once."""
+    """Token ids of whole texts. No token spans words, so each word is tokenised once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = _model(tokenizer.value)
@@ -70,7 +77,9 @@ def _tokenise(tokenizer: Broadcast, end: int, kind: str):
             texts = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
             words = texts.flatten().dictionary_encode()
             kinds = words.dictionary.to_pylist()
-            known.update(_learn(model, [w for w in kinds if w not in known], kind))
+            new = {w: _parts(w) for w in kinds if w not in known}
+            known.update(_learn(model, list({p for parts in new.values() for p in parts} - known.keys()), kind))
+            known.update((w, b"".join(known[p] for p in parts)) for w, parts in new.items() if len(parts) > 1)
             parts = pa.array([*map(known.__getitem__, kinds), last], pa.large_binary())
             if len(known) > KNOWN_WORDS:
                 frequent = {w: known[w] for w in kinds}
@@ -145,7 +154,7 @@ def _cut(placed: dict[int, np.ndarray], packs: int, size: int, kind: str):
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int = END) -> DataFrame:
     """Pieces of documents in sequences of ``size`` tokens, one row for each piece.
 
-    ``tokenizer`` is the text of a tokenizer file whose tokens never span white space. ``docs`` holds ``doc_id``
+    ``tokenizer`` is the text of a tokenizer file whose tokens hold no white space, and no letters with punctuation. ``docs`` holds ``doc_id``
     and ``text``; other columns are ignored. A document is its token ids and ``end``; a null text counts as empty.
     A piece has the document's ``doc_id`` and ``doc_tokens``, its ``start`` in the document, its ``ids`` as
     little-endian 32-bit numbers, its ``length``, and its place: ``sequence_id`` and ``offset``. Rows that repeat
