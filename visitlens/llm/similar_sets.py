@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.components import connected_components
 from visitlens.llm.words import mix, shingle_hashes, slices, word_hashes
+from visitlens.session import fresh_path
 
 PICKS = 2.0  # shingles that a set picks on average at each split
 LEVELS = 2  # splits; a bucket that is still large is compared block by block
@@ -48,6 +49,13 @@ def _picked(tokens: np.ndarray, path: int) -> np.ndarray:
     return mix(chosen, path + 1).view(np.int64)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder as Parquet, which takes far less room than a checkpoint."""
+    path = fresh_path(rows.sparkSession, "similar_sets")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _sets(width: int, runs: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -139,7 +147,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
     columns of ``docs`` are ignored.
     """
     kinds = "doc_id long, text_key long, set_id long, tokens binary, paths array<long>, deeper array<struct<above:long,path:long>>"
-    sets = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(_sets(width, runs_needed(threshold, recall)), kinds).checkpoint()
+    sets = stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(_sets(width, runs_needed(threshold, recall)), kinds))
     filled = sets.where("set_id is not null")
     classes = filled.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
 
@@ -151,7 +159,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
         sizes = paths.groupBy("path").agg(F.count("*").alias("members"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"))
         alone = F.when(F.lit(split) & (F.col("members") > BLOCK), F.col("path")).alias("alone")
         sizes = sizes.where("members > 1").groupBy("who", "members", alone).agg(F.min("path").alias("path"))
-        return paths.join(sizes, "path").select("path", "set_id", "members").checkpoint()
+        return stored(paths.join(sizes, "path").select("path", "set_id", "members"))
 
     buckets = shared_buckets(filled.select("set_id", F.explode("paths").alias("path")).distinct(), split=True)
     large = buckets.where(F.col("members") > BLOCK).select(F.col("path").alias("above")).distinct()
@@ -168,7 +176,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, rec
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "path", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "set_id", "tokens", "leaves", "copies"
     )
-    links = dealt.groupBy("path", "block_a", "block_b").applyInPandas(_compare(threshold), "set_id long, links long, least long").checkpoint()
+    links = stored(dealt.groupBy("path", "block_a", "block_b").applyInPandas(_compare(threshold), "set_id long, links long, least long"))
     groups = connected_components(links.select(F.col("set_id").alias("a"), F.col("least").alias("b")))
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     marked = classes.join(degrees, "set_id", "left").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
