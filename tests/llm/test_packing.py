@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from visitlens.llm.packing import pack_documents, packed_documents
 
 LONG = " ".join(f"word{i} Ünïté's 12:30 x" for i in range(3000))
-TEXTS = [None, "", " \n ", "one", "Don't  stop\tNOW — ok", "<|endoftext|> is text", LONG, LONG, *(f"{'a b c ' * (i % 90)} {i}" for i in range(400))]
+TEXTS = [None, "", " \n ", "one", "Don't  stop\tNOW — ok", "<|endoftext|> is text", "İstanbul Å a\u0301b straße 東京 Ως x²", LONG, LONG, *(f"{'a b c ' * (i % 90)} {i}" for i in range(400))]
 
 
 @pytest.fixture(scope="module")

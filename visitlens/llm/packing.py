@@ -18,7 +18,6 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +40,18 @@ PIECES = "doc_id long, start long, ids binary, length long, doc_tokens long, seq
 
 
 @lru_cache(maxsize=1)
-def _model(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of words it has seen, kept by a worker from task to task."""
+def _model(tokenizer: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, which of its tokens end a word, and the ids of words seen, kept by a worker from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
     model.no_truncation()
     model.no_padding()
     model.encode_special_tokens = True  # their strings in a text are ordinary text
-    return model, {}
+    ends = np.zeros(model.get_vocab_size(), bool)
+    suffix = getattr(model.model, "end_of_word_suffix", None)
+    if suffix:
+        ends[[i for token, i in model.get_vocab().items() if token.endswith(suffix)]] = True
+    return model, ends, {}
 
 
 def _parts(word: str) -> list[str]:
@@ -57,28 +60,39 @@ def _parts(word: str) -> list[str]:
     return [stem, word[len(stem) :]] if stem != word and stem[-1:].isalpha() else [word]
 
 
-def _learn(model: Tokenizer, words: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
-    """Words with the bytes of their token ids."""
-    ids = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
-    flat = np.fromiter(chain.from_iterable(ids), kind)
-    width, flat, end = flat.itemsize, flat.tobytes(), 0
-    for word, own in zip(words, ids):
-        start, end = end, end + width * len(own)
-        yield word, flat[start:end]
+def _learn(model: Tokenizer, ends: np.ndarray, words: list[str], kind: str) -> Iterator[tuple[str, bytes]]:
+    """Words with the bytes of their token ids.
+
+    Words of letters alone are tokenised many at a time and told apart by the tokens that end a word. Where their
+    number isn't that of the words, these are tokenised one by one like the others.
+    """
+    plain = [w for w in words if w.isalpha()] if ends.any() else []
+    single = [w for w in words if not w.isalpha()] if plain else words
+    runs = [plain[a : a + 1000] for a in range(0, len(plain), 1000)]
+    for run, found in zip(runs, model.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)):
+        ids = np.array(found.ids, kind)
+        stops = (np.flatnonzero(ends[ids]) + 1) * ids.itemsize
+        if len(stops) == len(run):
+            flat = ids.tobytes()
+            yield from ((word, flat[a:b]) for word, a, b in zip(run, [0, *stops[:-1].tolist()], stops.tolist()))
+        else:
+            single = single + run
+    for word, found in zip(single, model.encode_batch_fast(single, add_special_tokens=False)):
+        yield word, np.array(found.ids, kind).tobytes()
 
 
 def _tokenise(tokenizer: Broadcast, end: int, kind: str):
     """Token ids of whole texts. No token spans words, so each word is tokenised once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = _model(tokenizer.value)
+        model, ends, known = _model(tokenizer.value)
         last = np.array(end, kind).tobytes()
         for batch in slices(batches, "text"):
             texts = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
             words = texts.flatten().dictionary_encode()
-            kinds = words.dictionary.to_pylist()
+            kinds = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             new = {w: _parts(w) for w in kinds if w not in known}
-            known.update(_learn(model, list({p for parts in new.values() for p in parts} - known.keys()), kind))
+            known.update(_learn(model, ends, list({p for parts in new.values() for p in parts} - known.keys()), kind))
             known.update((w, b"".join(known[p] for p in parts)) for w, parts in new.items() if len(parts) > 1)
             parts = pa.array([*map(known.__getitem__, kinds), last], pa.large_binary())
             if len(known) > KNOWN_WORDS:
@@ -86,11 +100,11 @@ def _tokenise(tokenizer: Broadcast, end: int, kind: str):
                 known.clear()
                 known.update(frequent)
             # The end counts as one more word of each text; all words' ids one after another are the ids of all texts.
-            ends = np.cumsum(pc.list_value_length(texts).to_numpy(zero_copy_only=False))
-            order = np.insert(words.indices.to_numpy(zero_copy_only=False), ends, len(kinds))
+            stops = np.cumsum(pc.list_value_length(texts).to_numpy(zero_copy_only=False))
+            order = np.insert(words.indices.to_numpy(zero_copy_only=False), stops, len(kinds))
             _, offsets, data = parts.take(pa.array(order)).buffers()
-            bounds = np.frombuffer(offsets, np.int64)[np.append(0, ends + np.arange(1, len(ends) + 1))]
-            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds.tobytes()), data])
+            bounds = np.frombuffer(offsets, np.int64)[np.append(0, stops + np.arange(1, len(stops) + 1))]
+            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(stops), [None, pa.py_buffer(bounds.tobytes()), data])
             tokens = pa.array(np.diff(bounds) // len(last))
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), ids.cast(pa.binary()), tokens], ["row", "doc_id", "ids", "tokens"])
 
