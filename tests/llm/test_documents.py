@@ -214,7 +214,7 @@ def test_licenses_by_text_and_line(spark, none):
 
 
 # Invented credentials: none of them opens anything.
-DER = bytes.fromhex("3018" + "02010002080102030405060708" + "0209010203040506070809")
+DER = bytes.fromhex("3018" + "02010002080102030405060708" + "0409010203040506070809")
 SSH = b"\0\0\0\x07ssh-rsa\0\0\0\x03\x01\0\x01\0\0\0\x10" + bytes(range(16))
 
 
@@ -227,7 +227,8 @@ def test_secrets_are_confirmed_by_structure(spark, docs, none):
     kinds = [(secret_scan.KINDS[k], text[a:b]) for a, k, b in secret_scan.secrets_in(text)]
     assert ("assign", "PassWord = 'abc123") in kinds and ("access", "AKIA" + "A" * 16) in kinds and ("hex", "0a" * 12) in kinds
     assert [t for k, t in kinds if k == "token"] == [token]
-    assert len([t for k, t in kinds if k == "key"]) == 3
+    # The second one is a public key, which is no secret.
+    assert [t for k, t in kinds if k == "key"] == [base64.b64encode(DER).decode(), DER.hex()]
     table = spark.createDataFrame([(1, text, None, None, None, None), (1, None, None, None, None, None)], SCHEMA)
     clean = [r["text"] for r in secret_scan.redact(table).collect()]
     assert None in clean and not any(s in (clean[0] or clean[1]) for s in ("abc123", "AKIA", token)) and fake in (clean[0] or clean[1])

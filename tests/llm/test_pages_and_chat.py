@@ -50,3 +50,16 @@ def test_round_trip_and_budget(spark):
     assert len(read) > 5 and all(r["turns"][0]["role"] == "system" for r in read) and any(r["repeated"] > 1 for r in read)
     assert all(sum(len(t["text"].split()) + 1 for t in r["turns"][r["repeated"] :]) <= 128 for r in read)
     assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def test_samples_fit_the_budget_with_system_turn_and_history(spark):
+    # Made-up turns, also some without a conversation.
+    rows = [(c, i, "system" if i == 0 else ["user", "assistant"][i % 2 == 0], "w " * (40 if i == 0 else 5 + 7 * i % 23)) for c in (1, None) for i in range(60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    samples = chat.read_turns(chat.format_conversations(turns, budget=128, history=32)).collect()
+    assert {r["conv_id"] for r in samples} == {1, None}
+    assert max(sum(len(t["text"].split()) + 1 for t in r["turns"]) for r in samples) <= 128
+    for conv in (1, None):
+        own = sorted((r for r in samples if r["conv_id"] == conv), key=lambda r: r["sample"])
+        assert [t["text"] for r in own for t in r["turns"][r["repeated"] :]] == [t for c, _, _, t in rows if c == conv]
+        assert all(r["turns"][0]["role"] == "system" for r in own) and any(r["repeated"] > 1 for r in own)

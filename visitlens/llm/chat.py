@@ -1,9 +1,10 @@
 """Conversations as training samples of limited size, with a mask for the loss.
 
-Running sums of turn sizes cut a conversation into spans of whole turns. The budget divides
-the running sum into stretches: the turns within one stretch form a span, and a turn that
-crosses into the next one is a span of its own. So every span fits the budget, but for a turn
-that is larger itself, and no span depends on how an earlier one was cut.
+Running sums of turn sizes cut a conversation into spans of whole turns. What the budget leaves
+beside the history and the system turn divides the running sum into stretches: the turns within
+one stretch form a span, and a turn that crosses into the next one is a span of its own. So every
+sample fits the budget, but for a turn that is larger itself, and no span depends on how an
+earlier one was cut.
 
 Each sample repeats the system turn and the last turns before its span, as far as the history
 allows. The loss covers assistant texts of the span alone, so each one counts once.
@@ -43,7 +44,8 @@ def _placed(turns: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("before", F.coalesce(F.sum("chunk_size").over(earlier), F.lit(0))).drop("chunk_size")
     within = Window.partitionBy("conv_id", "chunk").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumn("end", F.sum("size").over(within)).join(chunks, ["conv_id", "chunk"])
+    same = turns["conv_id"].eqNullSafe(chunks["conv_id"]) & (turns["chunk"] == chunks["chunk"])
+    turns = turns.withColumn("end", F.sum("size").over(within)).join(chunks, same).drop(chunks["conv_id"], chunks["chunk"])
     return turns.withColumn("end", F.col("end") + F.col("before")).withColumn("begin", F.col("end") - F.col("size")).drop("chunk", "before")
 
 
@@ -55,21 +57,31 @@ def format_conversations(conversations: DataFrame, budget: int = 1024, history:
     loss covers (code points from 0, ends exclusive) and ``repeated`` the number of leading turns that
     are the system turn or history. ``history`` may not exceed ``budget``. Turns are in order of ``turn``,
     then role and text; rows that repeat are turns of their own. Null role or text counts as empty, and a
-    null turn comes first. Only a system turn at the very beginning is kept in every sample.
+    null turn comes first; turns without a ``conv_id`` form one conversation. Only a system turn at the very
+    beginning is kept in every sample. At least a quarter of the budget is left for new turns, so a sample is
+    larger than the budget only if one turn, or the system turn with the history, takes more than the rest.
     """
     if not 0 <= history <= budget:
         raise ValueError("history must be between 0 and budget")
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.withColumn("size", F.size(F.split(F.trim("text"), r"\s+")).cast("long") + 1)
-    turns = _placed(turns).withColumn("stretch", F.floor(F.col("begin") / budget))
-    crosses = F.floor((F.col("end") - 1) / budget) > F.col("stretch")
+    turns = _placed(turns)
+    always = turns.where("begin = 0 and role = 'system'").groupBy(F.col("conv_id").alias("of")).agg(F.max("size").alias("always"))
+    turns = turns.join(always, turns["conv_id"].eqNullSafe(always["of"]), "left").drop("of")
+    # The first span holds the system turn itself, so the running sum starts behind it.
+    room = F.greatest(F.lit(budget - history) - F.coalesce("always", F.lit(0)), F.lit(max(1, budget // 4)))
+    since = F.greatest(F.col("begin") - F.coalesce("always", F.lit(0)), F.lit(0))
+    turns = turns.withColumn("room", room).withColumn("stretch", F.floor(since / F.col("room")))
+    last = F.greatest(F.col("end") - F.coalesce("always", F.lit(0)) - 1, F.lit(0))
+    crosses = F.floor(last / F.col("room")) > F.col("stretch")
     turns = turns.withColumn("sample", 2 * F.col("stretch") + crosses.cast("int")).checkpoint()
     samples = turns.groupBy("conv_id", "sample").agg(F.min("begin").alias("from"))
     to = samples.select(F.col("conv_id").alias("of"), F.col("sample").alias("into"), "from")
     system = turns.where("begin = 0 and role = 'system'")
     kept = system.join(to, system["conv_id"].eqNullSafe(to["of"]) & (to["into"] > system["sample"])).drop("sample", "of", "from").withColumnRenamed("into", "sample")
-    # History is at most one budget long, so it reaches no further than the next stretch.
-    late = turns.where("not (begin = 0 and role = 'system')").withColumn("next", F.explode(F.expr("sequence(sample + 1, 2 * stretch + 3)")))
+    # A sample that begins within the history of a turn lies at most so many stretches further on.
+    further = F.col("sample") + 1, 2 * (F.col("stretch") + F.ceil(F.lit(history) / F.col("room"))) + 3
+    late = turns.where("not (begin = 0 and role = 'system')").withColumn("next", F.explode(F.sequence(*further)))
     late = late.join(to, late["conv_id"].eqNullSafe(to["of"]) & (late["next"] == to["into"])).where(F.col("from") - F.col("begin") <= history)
     late = late.drop("sample", "next", "of", "from").withColumnRenamed("into", "sample")
     order = ["conv_id", "sample", "begin", "turn", "role", "text"]

@@ -25,11 +25,13 @@ from visitlens.llm.words import slices
 
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match begins where its digits do; looking further inside a long run of digits would find nothing.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"\(?[0-9][0-9\x20().-]{5,18}[0-9](?![0-9A-Za-z])")
 FORM = re.compile(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([-. ])[0-9]{3}\1[0-9]{4}")
+# A number ends where a complete form does, or else as far on as it goes.
+NUMBER = re.compile(rf"(?:(?<![0-9])(?:{FORM.pattern})|\(?[0-9][0-9\x20().-]{{5,18}}[0-9])(?![0-9A-Za-z])")
 NEAR = re.compile(r"(phone|call|mobile|tel|fax|contact|whatsapp)\W", re.I)
 OTHER = re.compile(r"(total|page|version|isbn|order|invoice|id)\W", re.I)
 LABELERS = 3

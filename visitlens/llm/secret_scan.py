@@ -28,7 +28,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
 HEX_BYTES = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
-SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]*)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Each run of letters is looked at once, with the two that follow it after points.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
+OPENSSH = b"openssh-key-v1\0"
 
 
 def _decode(text: str) -> bytes:
@@ -59,20 +61,46 @@ def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return parts
 
 
+def _is_openssh_key(data: bytes) -> bool:
+    """Whether an OpenSSH private key's fields fill the bytes: cipher, key derivation, public keys, private part."""
+    at, left = len(OPENSSH), 3
+    while left and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        left -= 1
+    if left or at + 4 > len(data):
+        return False
+    left, at = int.from_bytes(data[at : at + 4], "big") + 1, at + 4
+    while left and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        left -= 1
+    return not left and at == len(data)
+
+
 def is_key(data: bytes) -> bool:
-    """Whether the bytes are a DER sequence that holds numbers or names, or an SSH key."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    if data[:1] == b"\x30":
-        outer = _der_parts(data)
-        inner = _der_parts(outer[0][1]) if outer and len(outer) == 1 else None
-        return bool(inner) and len(inner) > 1 and {tag for tag, _ in inner} <= {2, 3, 4, 5, 6, 0x30, 0xA0, 0xA1}
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    """Whether the bytes are a private key: an OpenSSH one, or a DER sequence with private fields.
+
+    Such a sequence begins with a version and holds the key as bytes, or as six numbers or more. Public keys
+    and certificates have neither.
+    """
+    if data.startswith(OPENSSH):
+        return _is_openssh_key(data)
+    if data[:1] != b"\x30":
+        return False
+    outer = _der_parts(data)
+    inner = _der_parts(outer[0][1]) if outer and len(outer) == 1 else None
+    tags = [tag for tag, _ in inner or []]
+    return tags[:1] == [2] and (4 in tags or tags.count(2) >= 6) and set(tags) <= {2, 4, 0x30, 0xA0, 0xA1}
+
+
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of signed tokens: a header, a body and a signature with points between them."""
+    done = 0
+    for m in SIGNED.finditer(text):
+        start = text.find("eyJ", m.start(), m.end())
+        if start >= done and start >= 0:
+            done = m.end(2)
+            if is_signed_token(text[start : m.end()]):
+                yield start, done
 
 
 def is_signed_token(header: str) -> bool:
@@ -93,7 +121,7 @@ def secrets_in(text: str) -> list[tuple[int, int, int]]:
     keys = [(m.start(), 3, m.end()) for m in ENCODED.finditer(text) if m[0][0] in "MAb" and is_key(_decode(m[0]))]
     keys += [(m.start(), 3, m.end()) for m in HEX_BYTES.finditer(text) if is_key(bytes.fromhex(m[0]))]
     found += armoured + [x for x in keys if not any(a <= x[0] < b for a, _, b in armoured)]
-    found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1])]
+    found += [(a, 4, b) for a, b in _signed_tokens(text)]
     return sorted(set(found))
 
 
