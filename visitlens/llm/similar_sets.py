@@ -30,6 +30,7 @@ from visitlens.session import fresh_path
 
 PICKS = 2.0  # shingles that a set picks on average at each split
 LEVELS = 2  # splits; a bucket that is still large is compared block by block
+STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd number that spreads paths over all 64 bits
 BLOCK = 1024  # sets in a bucket that is compared at once
 PATHS = pa.list_(pa.struct([("above", pa.int64()), ("path", pa.int64())]))
 
@@ -42,11 +43,11 @@ def runs_needed(threshold: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
-def _picked(tokens: np.ndarray, path: int) -> np.ndarray:
-    """The buckets below ``path`` that a set goes to, one for each shingle it picks."""
-    order = mix(tokens.astype(np.uint64), path)
-    chosen = order[order < np.uint64(min(PICKS / len(tokens), 0.999999) * 2.0**64)]
-    return mix(chosen, path + 1).view(np.int64)
+def _picked(tokens: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets below some paths that a set goes to, one for each shingle it picks, and which path each is below."""
+    order = mix(tokens.astype(np.uint64) + (above * STEP)[:, None])
+    which, at = np.nonzero(order < np.uint64(min(PICKS / len(tokens), 0.999999) * 2.0**64))
+    return which, mix(order[which, at] + ((above + np.uint64(1)) * STEP)[which]).view(np.int64)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -57,6 +58,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def _sets(width: int, runs: int):
+    first = np.arange(runs, dtype=np.uint64) * np.uint64(1000) + np.uint64(1)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, at = word_hashes(batch.column("text"))
@@ -65,8 +68,9 @@ def _sets(width: int, runs: int):
                 own = np.unique(shingle_hashes(words[a:b], width) >> np.uint64(32)).astype(np.uint32)
                 ids.append(int(np.bitwise_xor.reduce(mix(own.astype(np.uint64), 7)).view(np.int64)) if len(own) else None)
                 tokens.append(own.tobytes())
-                paths.append(np.concatenate([_picked(own, run * 1000 + 1) for run in range(runs)]) if len(own) else [])
-                deeper.append([{"above": x, "path": y} for x in paths[-1] for y in _picked(own, int(x) % 2**62)])
+                paths.append(_picked(own, first)[1] if len(own) else first[:0].view(np.int64))
+                which, below = _picked(own, paths[-1].view(np.uint64)) if len(paths[-1]) else (paths[-1], paths[-1])
+                deeper.append([{"above": x, "path": y} for x, y in zip(paths[-1][which].tolist(), below.tolist())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(ids, pa.int64()), pa.array(tokens, pa.binary()), pa.array(paths, pa.list_(pa.int64())), pa.array(deeper, PATHS)],
                 ["doc_id", "text_key", "set_id", "tokens", "paths", "deeper"],
