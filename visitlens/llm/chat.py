@@ -72,6 +72,7 @@ def format_conversations(conversations: DataFrame, budget: int = 1024, history:
     room = F.greatest(F.lit(budget - history) - F.coalesce("always", F.lit(0)), F.lit(max(1, budget // 4)))
     since = F.greatest(F.col("begin") - F.coalesce("always", F.lit(0)), F.lit(0))
     turns = turns.withColumn("room", room).withColumn("stretch", F.floor(since / F.col("room")))
+    turns = turns.withColumn("reach", 2 * F.floor((since + history) / F.col("room")) + 1)
     last = F.greatest(F.col("end") - F.coalesce("always", F.lit(0)) - 1, F.lit(0))
     crosses = F.floor(last / F.col("room")) > F.col("stretch")
     turns = turns.withColumn("sample", 2 * F.col("stretch") + crosses.cast("int")).checkpoint()
@@ -79,9 +80,8 @@ def format_conversations(conversations: DataFrame, budget: int = 1024, history:
     to = samples.select(F.col("conv_id").alias("of"), F.col("sample").alias("into"), "from")
     system = turns.where("begin = 0 and role = 'system'")
     kept = system.join(to, system["conv_id"].eqNullSafe(to["of"]) & (to["into"] > system["sample"])).drop("sample", "of", "from").withColumnRenamed("into", "sample")
-    # A sample that begins within the history of a turn lies at most so many stretches further on.
-    further = F.col("sample") + 1, 2 * (F.col("stretch") + F.ceil(F.lit(history) / F.col("room"))) + 3
-    late = turns.where("not (begin = 0 and role = 'system')").withColumn("next", F.explode(F.sequence(*further)))
+    # A turn is history only for later samples that begin within reach of it.
+    late = turns.where("not (begin = 0 and role = 'system') and reach > sample").withColumn("next", F.explode(F.expr("sequence(sample + 1, reach)")))
     late = late.join(to, late["conv_id"].eqNullSafe(to["of"]) & (late["next"] == to["into"])).where(F.col("from") - F.col("begin") <= history)
     late = late.drop("sample", "next", "of", "from").withColumnRenamed("into", "sample")
     order = ["conv_id", "sample", "begin", "turn", "role", "text"]
