@@ -18,7 +18,7 @@ from visitlens.operators import mart as mart_ops
 from visitlens.operators import shop as shop_ops
 from visitlens.operators.weblogs import web_category_counts
 from visitlens.sources import read_json_lines, schemas
-from visitlens.sources.messages import kafka_writer_options, read_kafka, read_kafka_stream
+from visitlens.sources.messages import encode_messages, kafka_writer_options, read_kafka, read_kafka_stream
 from visitlens.sources.stores import (
     elasticsearch_options,
     read_cassandra,
@@ -88,6 +88,15 @@ def start_hourly_sales(
     )
 
 
+def start_cart_reminders(
+    spark: SparkSession, servers: str, topic: str, output_topic: str, checkpoint: str
+) -> StreamingQuery:
+    """Publish a JSON message for each cart whose user buys nothing for a day."""
+    messages = read_kafka_stream(spark, servers, topic, MAX_OFFSETS_PER_TRIGGER)
+    values = encode_messages(shop_stream.abandoned_carts(messages))
+    return start(values, checkpoint, sink_format="kafka", options=kafka_writer_options(servers, output_topic))
+
+
 def weblog_messages(messages: DataFrame) -> DataFrame:
     """Decode web-log messages ``{uid, visits: [{url, timestamp}]}``."""
     return messages.select(F.from_json(F.col("value"), schemas.WEBLOGS).alias("m")).select("m.*")

@@ -33,7 +33,7 @@ from visitlens.plans.shop import (
 from visitlens.plans.weblogs import _VALID_VISITS_SQL
 from visitlens.session import fresh_path
 from visitlens.sources import schemas
-from visitlens.sources.messages import from_position, kafka_writer_options
+from visitlens.sources.messages import encode_messages, from_position, kafka_writer_options
 from visitlens.streaming import shop as shop_stream
 from visitlens.streaming import weblogs as web_stream
 from visitlens.streaming.io import (
@@ -140,6 +140,17 @@ def unique_shop_events_stream(
     return spark.read.schema(schemas.ROUTED_EVENT).parquet(out)
 
 
+def abandoned_carts_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """A JSON message for each item left in a cart by a user who then buys nothing for a day."""
+    out, cp = _paths(spark, "abandoned_carts_stream", output, checkpoint)
+    carts = shop_stream.abandoned_carts(_messages(spark, data_dir))
+    _run_update(encode_messages(carts), out, cp, "append")
+    messages = read_batches(spark, out, T.StructType([T.StructField("value", T.StringType())]))
+    return messages.select(F.from_json("value", carts.schema).alias("m")).select("m.*")
+
+
 def user_item_counts_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -6,13 +6,15 @@
 * :func:`start_routing` - routes views and buys into date-partitioned JSON folders
   through file sinks, which commit each micro-batch exactly once;
 * :func:`item_counts` - running per-user item view and buy counts;
-* :func:`unique_events` - each event once, although the topic delivers some twice.
+* :func:`unique_events` - each event once, although the topic delivers some twice;
+* :func:`abandoned_carts` - items put into the cart by users who then buy nothing for a day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,3 +123,64 @@ def unique_events(messages: DataFrame, remembered: str = REMEMBERED) -> DataFram
     fields = [typed_field(F.col("_obj"), f.name, f.dataType).alias(f.name) for f in schemas.SHOP_EVENT.fields]
     whole = parsed_objects(first, []).where(F.col("_obj").isNotNull()).select(*fields)
     return whole.withColumn("date", day_key("timestamp"))
+
+
+# How long after putting an item into the cart a user has to buy something.
+CART_MS = 24 * 3_600_000
+CART_STATE = "items array<string>, times array<long>, buys array<long>"
+
+
+def _needed_buys(buys: np.ndarray) -> np.ndarray:
+    """Sorted purchase times without those whose neighbours are a day apart at most.
+
+    Any cart that such a purchase settles is settled by the next one too, so two or three a day are kept.
+    """
+    kept: list[int] = []
+    for time in np.unique(buys):
+        while len(kept) > 1 and time - kept[-2] <= CART_MS:
+            kept.pop()
+        kept.append(int(time))
+    return np.array(kept, np.int64)
+
+
+def _open_carts(carts: pd.DataFrame, buys: np.ndarray) -> pd.DataFrame:
+    """Distinct ``item_id`` and ``cart_ts`` without a purchase within a day from then on."""
+    carts = carts.drop_duplicates()
+    following = np.append(buys, np.iinfo(np.int64).max)[np.searchsorted(buys, carts["cart_ts"])]
+    return carts[following > carts["cart_ts"] + CART_MS]
+
+
+def _watch_carts(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A user's carts whose day has passed without a purchase; the state holds open carts and recent purchases."""
+    now = state.getCurrentWatermarkMs()
+    items, times, buys = state.get if state.exists else ([], [], [])
+    carts, buys = pd.DataFrame({"item_id": pd.Series(items, dtype=object), "cart_ts": pd.Series(times, dtype="int64")}), np.array(buys, np.int64)
+    for frame in () if state.hasTimedOut else rows:
+        buys = _needed_buys(np.append(buys, frame.loc[frame["event_type"] == "buy", "timestamp"].to_numpy(np.int64)))
+        # A cart whose day is over has been decided on; this is a repeated or very late message.
+        new = frame[(frame["event_type"] == "cart") & (frame["timestamp"] + CART_MS >= now)]
+        carts = _open_carts(pd.concat([carts, new[["item_id", "timestamp"]].set_axis(["item_id", "cart_ts"], axis=1)]), buys)
+    over = carts["cart_ts"] + CART_MS < now
+    if over.any():
+        yield carts[over].assign(uid=key[0])[["uid", "item_id", "cart_ts"]]
+    carts, buys = _open_carts(carts[~over], buys), buys[buys + CART_MS >= now]
+    if len(carts) or len(buys):
+        state.update((carts["item_id"].tolist(), carts["cart_ts"].tolist(), buys.tolist()))
+        state.setTimeoutTimestamp(max(now, int(min([*carts["cart_ts"], *buys])) + CART_MS) + 1)
+    elif state.exists:
+        state.remove()
+
+
+def abandoned_carts(messages: DataFrame, lateness: str = DEFAULT_WATERMARK) -> DataFrame:
+    """``uid``, ``item_id`` and ``cart_ts`` of each item in a cart whose user buys nothing for a day after.
+
+    Time passes as messages arrive, so a wrong timestamp closes no cart early. A cart is decided on
+    ``lateness`` after its day is over, and purchases that arrive by then count. Each cart comes once,
+    however often its message is delivered.
+    """
+    events = decode_messages(messages.withWatermark("kafka_ts", lateness), schemas.SHOP_EVENT, ("kafka_ts",))
+    known = F.col("uid").isNotNull() & F.col("timestamp").isNotNull()
+    moves = events.where(known & ((F.col("event_type") == "buy") | ((F.col("event_type") == "cart") & F.col("item_id").isNotNull())))
+    return moves.select("uid", "event_type", "item_id", "timestamp", "kafka_ts").groupBy("uid").applyInPandasWithState(
+        _watch_carts, "uid string, item_id string, cart_ts long", CART_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
