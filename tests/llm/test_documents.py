@@ -255,3 +255,12 @@ def test_quality_rules_ignore_columns_named_like_their_own(spark):
     extra = {name: F.lit("x") for name in ["words", "raw", "runs", "at", "lines", "gists", "line_chars", "row_id", "chars_removed", "kept", "n_words"]}
     plain, named = quality.judge(docs), quality.judge(docs.withColumns(extra))
     assert named.select(plain.columns).collect() == plain.collect()
+
+
+def test_mix_and_benchmark_hits_keep_columns_named_like_their_own(spark, docs):
+    extra = {name: F.lit("x") for name in ["words", "total", "covered", "found_ids", "text_key", "of", "part", "shard", "first", "end", "a.b"]}
+    items = spark.createDataFrame([(1, "k1 k2 k3")], "item_id long, text string")
+    for judge in (mixing.mix, lambda table: decontaminate.contamination(table, items)):
+        plain, named = judge(docs), judge(docs.withColumns(extra))
+        assert sorted(map(str, named.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+        assert {tuple(r) for r in named.select(*[f"`{c}`" for c in extra]).distinct().collect()} == {("x",) * len(extra)}

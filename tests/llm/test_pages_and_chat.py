@@ -63,3 +63,13 @@ def test_samples_fit_the_budget_with_system_turn_and_history(spark):
         own = sorted((r for r in samples if r["conv_id"] == conv), key=lambda r: r["sample"])
         assert [t["text"] for r in own for t in r["turns"][r["repeated"] :]] == [t for c, _, _, t in rows if c == conv]
         assert all(r["turns"][0]["role"] == "system" for r in own) and any(r["repeated"] > 1 for r in own)
+
+
+def test_unlike_numbered_and_named_pages_stay_apart(spark):
+    # Made-up pages: numbered ones are good, those with a name of their own are bad; deep in a path, too.
+    name = lambda i: "".join(chr(103 + int(c)) for c in str(i))
+    for begin in ("", "/a/b/c/d/e/f/g/h"):
+        rows = [(i, f"http://h.net{begin}/{i if i % 2 else name(i)}") for i in range(800)]
+        labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(0, 800) if i % 4 < 2], "page_id long, bad boolean")
+        found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), labels).collect()
+        assert {(r["page_id"] % 2, r["verdict"]) for r in found} == {(1, "allow"), (0, "block")}

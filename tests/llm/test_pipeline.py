@@ -16,8 +16,20 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
         before, docs = docs, stage(spark, docs, str(tmp_path))
         assert docs.columns == before.columns
     assert "abcdef123456" not in docs.where("doc_id = 44").first()["text"]
-    mixed = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert mixed == {*range(30), 44}
+    mixed = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert mixed.keys() == {*range(30), 44}
+    assert {i: r["text"] for i, r in mixed.items()} == {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert all(r["size"] == len(r["text"].split()) and 0 <= r["taken"] <= 3 * r["size"] for r in mixed.values())
+
+
+def test_mix_returns_every_row(spark):
+    """Made-up rows: repeated ones, some without number, text or source, and an empty table."""
+    rows = [(1, "a b c", "en", "s", 5), (1, "a b c", "en", "s", 5), (None, "a b c", "en", None, 5), (2, None, None, None, None), (2, "", None, "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mix_sources(spark, docs, "")
+    assert sorted(map(str, got.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert {r["taken"] for r in got.where("size = 0").collect()} == {0} and got.where("taken > 0").count() > 0
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
 
 
 def test_page_furniture_does_not_go_on(spark):

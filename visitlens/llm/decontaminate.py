@@ -137,12 +137,16 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
         lambda x: x["n"],
     )
     hits = hits.select("text_key", covered.alias("covered"), "found_ids")
-    rows = docs.withColumns({"n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "text_key": F.xxhash64("text")}).drop("text")
-    return rows.join(hits, "text_key", "left").withColumns({
-        "n_hit": F.coalesce("covered", F.lit(0)),
-        "item_ids": F.coalesce("found_ids", F.array().cast("array<string>")),
-        "contaminated": F.col("covered").isNotNull(),
-    }).drop("text_key", "covered", "found_ids")
+    # The other columns travel as one value, so their names can't clash with those used here.
+    others = [c for c in docs.columns if c not in ("text", "n_words", "n_hit", "item_ids", "contaminated")]
+    rest = F.struct(F.lit(0).alias("_"), *[docs["`" + c.replace("`", "``") + "`"] for c in others]).alias("rest")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
+    return docs.select(rest, n_words, F.xxhash64("text").alias("text_key")).join(hits, "text_key", "left").select(
+        *[F.col("rest")[c].alias(c) for c in others], "n_words",
+        F.coalesce("covered", F.lit(0)).alias("n_hit"),
+        F.coalesce("found_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.col("covered").isNotNull().alias("contaminated"),
+    )
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,9 +65,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17)
     Sources in code point order, null last, take ``weights`` in turn. ``size`` counts words, and
     ``taken`` the words of a document in the mix, repeats counted: at most ``MOST_REPEATS``
     times its size. A text that is null or has no words is never taken. The same rows and seed
-    give the same mix. Columns of ``docs`` with these names are replaced.
+    give the same mix. Columns of ``docs`` with these names are replaced, others are kept.
     """
-    rows = docs.withColumn("size", F.size(words_of(F.col("text"))).cast("long")).drop("text", "source_size", "target", "taken")
+    # The others travel as one value, so their names can't clash with those used here.
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "text", "size", "source_size", "target", "taken")]
+    rest = F.struct(F.lit(0).alias("_"), *[docs["`" + c.replace("`", "``") + "`"] for c in others]).alias("rest")
+    rows = docs.select("doc_id", "source", rest, F.size(words_of(F.col("text"))).cast("long").alias("size"))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SHARDS))).checkpoint()
     shards = rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).checkpoint()
     by_name = Window.partitionBy(F.lit(1)).orderBy(F.col("source").asc_nulls_last())
@@ -99,7 +102,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17)
     held = held.withColumns({"first": first, "begin": F.col("end") - F.col("size")})
     covered = lambda x: F.expr(f"least(greatest(({x}) - first, 0), words % total) + least(greatest(({x}) + total - first, 0), words % total)")
     taken = F.expr("words div total") * F.col("size") + covered("end") - covered("begin")
-    return held.withColumn("taken", taken.cast("long")).drop("of", "part", "shard", "shard_size", "words", "end", "total", "first", "begin")
+    return held.select("doc_id", "source", *[F.col("rest")[c].alias(c) for c in others], "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """URL verdicts from path templates that are learned from labelled pages.
 
-Every host has a tree of path templates. Numbers in a path become wildcards at once. Then,
+Every host has a tree of path templates. Numbers in a path become the wildcard ``*`` at once. Then,
 level by level, a segment keeps its name only if its pages are bad clearly more or less often
-than those of its siblings; branches without such a difference merge into one wildcard. A
+than those of its siblings; names without such a difference merge into the wildcard ``+``, so
+numbered and named pages stay apart. The tree grows until no branch could split any more. A
 template is rejected if the smoothed share of bad pages among its labelled ones is too high.
 """
 
@@ -13,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEPTH = 6  # segments that a template tells apart; what follows them counts as one wildcard
 CLEAR = 2.6  # standard errors that set a branch apart from its siblings
 PRIOR_PAGES = 10.0  # weight of the overall share of bad pages in each template's own
 MOST_BAD = 0.5
@@ -37,26 +37,30 @@ def rule_for(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*made, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def path_templates(paths: DataFrame, depth: int = DEPTH) -> DataFrame:
+def path_templates(paths: DataFrame) -> DataFrame:
     """Columns ``host``, ``path``, ``template``, ``labelled``, ``bad`` for distinct host and path.
 
-    ``paths`` has one row per host and path with the number of ``labelled`` and ``bad`` pages.
+    ``paths`` has one row per host and path with the number of ``labelled`` and ``bad`` pages. Where
+    all branches of a level have too few labelled pages to tell any apart, or only good or only bad ones,
+    what follows in longer paths is the wildcard ``**``.
     """
     named = F.transform(F.split("path", "/"), lambda x: F.regexp_replace(x, r"[0-9]+|[0-9a-f]{8,}", "*"))
-    rows = paths.withColumns({"segments": F.slice(named, 2, depth), "template": F.lit(""), "longer": F.size(named) > depth + 1})
-    for level in range(depth):
+    rows = paths.withColumns({"segments": F.slice(named, 2, 1 << 30), "template": F.lit("")})
+    level, splits = 0, True
+    while splits and not rows.where(F.size("segments") > level).isEmpty():
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
         branches = rows.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b")).where("all_b > 0 and all_b < all_n")
+        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+        # No branch of fewer pages can lie so many standard errors apart.
+        parents = parents.where((F.col("all_b") > 0) & (F.col("all_b") < F.col("all_n")) & (F.col("all_n") > CLEAR**2)).checkpoint()
         others, share = F.col("all_n") - F.col("n"), F.col("all_b") / F.col("all_n")
         apart = F.abs(F.col("b") / F.col("n") - (F.col("all_b") - F.col("b")) / others) > CLEAR * F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / others))
         kept = branches.where("n > 0").join(parents, ["host", "template"]).where(others > 0).where(apart).select("host", "template", "segment", F.lit(True).alias("kept"))
         rows = rows.join(kept, ["host", "template", "segment"], "left")
-        below = F.when(F.col("kept") | F.col("segment").isin("", "*"), F.col("segment")).otherwise("*")
+        below = F.when(F.col("kept") | F.col("segment").isin("", "*"), F.col("segment")).otherwise("+")
         rows = rows.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), below))).drop("segment", "kept").checkpoint()
-        if rows.where(F.size("segments") > level + 1).isEmpty():
-            break
-    return rows.withColumn("template", F.when(F.col("longer"), F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("segments", "longer")
+        level, splits = level + 1, not parents.isEmpty()
+    return rows.withColumn("template", F.when(F.size("segments") > level, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("segments")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
