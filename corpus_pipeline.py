@@ -1,7 +1,7 @@
 """The corpus pipeline: quality rules, near duplicates, benchmark passages, secrets, mixing.
 
 Each stage takes the documents that the stage before it kept and returns documents again; the
-last returns how much of each document the mix takes. A row is known by its ``doc_id`` and text
+last adds how much of each document the mix takes. A row is known by its ``doc_id`` and text
 together, so rows without a ``doc_id``, or with one that others have too, are judged by themselves.
 """
 
@@ -39,20 +39,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no window of a benchmark item."""
+    """Documents that repeat no window of a benchmark item. A null text repeats none and stays."""
     hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(hits.select("text_key").distinct(), F.xxhash64(docs["text"]) == F.col("text_key"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every secret in them replaced by a mark."""
+    """All documents, with every secret in them replaced by a mark. A null text stays null."""
     clean = secret_scan.redact(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each document the mix takes."""
-    return mixing.mix(docs.select("doc_id", "source", "text"))
+    """Documents with ``size``, ``source_size``, ``target`` and ``taken``: how many of their words the mix takes.
+
+    All documents are returned; those of which the mix takes nothing, such as null texts, have 0 there.
+    Of rows that repeat, each gets what the mix takes of the one that gives least.
+    """
+    key = row_key(F.xxhash64("text", "source"))
+    taken = mixing.mix(docs.select("doc_id", "source", "text", key.alias("key"))).groupBy("key").agg(
+        *[F.max(c).alias(c) for c in ("size", "source_size", "target")], F.min("taken").alias("taken")
+    )
+    return docs.withColumn("key", key).join(taken, "key").select(*docs.columns, "size", "source_size", "target", "taken")
 
 
 STAGES = [
