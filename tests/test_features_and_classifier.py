@@ -6,6 +6,7 @@ import pytest
 
 from visitlens.operators import classifier as clf
 from visitlens.operators import features as ops
+from visitlens.operators import matrix as mx
 from visitlens.operators.stages import DomainBagger, DomainClassifier, visit_rows
 from visitlens.operators.weblogs import domain_bags, flatten_visits, weblog_rejects
 from visitlens.plans import classifier as jobs
@@ -154,3 +155,11 @@ def test_separable_labels_are_learned_exactly(spark):
     held = clf.holdout_accuracy(bags, test_digits="0123").collect()
     assert sum(r["test_bags"] for r in held) > 0
     assert all(r["correct"] == r["test_bags"] for r in held)
+
+
+def test_wide_rows_are_not_shuffled(spark):
+    counts = spark.createDataFrame([("u1", "view_a", 2), ("u1", "view_a", 1), ("u2", "buy_b", 4), ("u3", "view_c", 1)], mx.LONG_SCHEMA)
+    wide = mx.to_wide(counts, ["view_a", "buy_b"])
+    assert {tuple(r) for r in wide.collect()} == {("u1", 3, 0), ("u2", 0, 4), ("u3", 0, 0)}
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("MapInArrow") and "pivotfirst" not in plan
