@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import re
 
 import pytest
 
@@ -11,6 +12,8 @@ from visitlens.operators import compaction, mart
 from visitlens.operators import matrix as mx
 from visitlens.plans import streams
 from visitlens.sources import schemas
+from visitlens.streaming import shop as shop_stream
+from visitlens.streaming.io import table_stream
 
 DAY = 86_400_000
 
@@ -42,6 +45,14 @@ def test_unique_events_start_where_asked(spark, tmp_path):
     assert {r["uid"] for r in got.collect()} == {"new", "other"}
 
 
+def test_messages_share_a_bounded_number_of_states(spark, tmp_path):
+    _deliveries(spark, str(tmp_path), [(0, 0, '{"uid":"a"}')])
+    messages = table_stream(spark, str(tmp_path), "shop_messages", schemas.MESSAGE)
+    for events in (shop_stream.unique_events(messages),):
+        plan = events._jdf.queryExecution().analyzed().toString()
+        assert re.search(r"FlatMapGroupsInPandasWithState .*?, \[share#", plan)
+
+
 def _route(spark, prefix: str, days: list[str | None]) -> None:
     rows = [("view", "c", f"i{n}", n, "u", None, day, day) for n, day in enumerate(days)]
     frame = spark.createDataFrame(rows, "event_type string, category string, item_id string, item_price long, uid string, timestamp long, date string, date_rep string")

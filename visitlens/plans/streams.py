@@ -38,7 +38,6 @@ from visitlens.streaming import shop as shop_stream
 from visitlens.streaming import weblogs as web_stream
 from visitlens.streaming.io import (
     CAUGHT_UP,
-    ONE_BATCH,
     batch_folders,
     latest_rows,
     read_batches,
@@ -136,7 +135,7 @@ def unique_shop_events_stream(
     """
     out, cp = _paths(spark, "unique_shop_events", output, checkpoint)
     events = shop_stream.unique_events(from_position(_messages(spark, data_dir), start_at))
-    run_until_caught_up(start(events, cp, "append", sink_format="parquet", path=out, partition_by=["date"], trigger=ONE_BATCH))
+    run_until_caught_up(start(events, cp, "append", sink_format="parquet", path=out, partition_by=["date"], trigger=CAUGHT_UP))
     return spark.read.schema(schemas.ROUTED_EVENT).parquet(out)
 
 

@@ -118,7 +118,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 CAUGHT_UP = {"availableNow": True}
-
-# One batch of all there is. For jobs with timers on the clock, which ask for another batch after each one
-# and so never catch up.
-ONE_BATCH = {"once": True}

@@ -84,28 +84,27 @@ def item_counts(messages: DataFrame) -> DataFrame:
 
 # How long after its last delivery a message is remembered, in arrival time.
 REMEMBERED = "1 day"
-CHECK_EVERY_MS = 3_600_000
+# Messages share their state in so many groups: a call for each would take far longer than its work.
+STATE_GROUPS = 2**12
 
 
-def _first_delivery(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The message if it is new. Its state is the latest arrival; a timer asks now and then whether that is long ago.
+def _first_deliveries(remembered_ms: int, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The messages of a group that are new. Its state is their digests, and the arrival time until which each is kept.
 
-    The timer runs on the clock, but what it compares are arrivals. So a stream that stood still for
-    days forgets nothing that it still needs when it goes on.
+    How far arrivals had come when a message was read is known from the next batch on; until then its time is 0.
     """
-    if state.hasTimedOut:
-        if state.getCurrentWatermarkMs() > state.get[0]:
-            state.remove()
-        else:
-            state.setTimeoutDuration(CHECK_EVERY_MS)
-        return
-    arrived = max(int(frame["arrived"].max()) for frame in rows)
-    if state.exists:
-        arrived = max(arrived, state.get[0])
-    else:
-        yield pd.DataFrame({"value": [key[0]]})
-    state.update((arrived,))
-    state.setTimeoutDuration(CHECK_EVERY_MS)
+    now = state.getCurrentWatermarkMs()
+    digests, until = state.get if state.exists else ([], [])
+    kept = {digest: time or now + remembered_ms for digest, time in zip(digests, until) if time == 0 or time >= now}
+    for frame in rows:
+        new = []
+        for value, digest in zip(frame["value"], frame["digest"]):
+            if digest not in kept:
+                new.append(value)
+            kept[digest] = 0
+        if new:
+            yield pd.DataFrame({"value": new})
+    state.update((list(kept), list(kept.values())))
 
 
 def unique_events(messages: DataFrame, remembered: str = REMEMBERED) -> DataFrame:
@@ -116,9 +115,15 @@ def unique_events(messages: DataFrame, remembered: str = REMEMBERED) -> DataFram
     ``remembered`` can be forgotten. That time covers the hour within which a topic repeats itself and how
     far one partition may be read behind another.
     """
-    arrivals = messages.select("value", "kafka_ts", F.unix_millis("kafka_ts").alias("arrived")).withWatermark("kafka_ts", remembered)
-    first = arrivals.groupBy("value").applyInPandasWithState(
-        _first_delivery, "value string", "arrived long", "append", GroupStateTimeout.ProcessingTimeTimeout
+    share = F.pmod(F.xxhash64("value"), F.lit(STATE_GROUPS)).alias("share")
+    arrivals = messages.where(F.col("value").isNotNull()).withWatermark("kafka_ts", remembered)
+    remembered_ms = pd.Timedelta(remembered) // pd.Timedelta("1 ms")
+    first = arrivals.select("value", "kafka_ts", F.sha2("value", 256).alias("digest"), share).groupBy("share").applyInPandasWithState(
+        lambda _, rows, state: _first_deliveries(remembered_ms, rows, state),
+        "value string",
+        "digests array<string>, until array<long>",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
     fields = [typed_field(F.col("_obj"), f.name, f.dataType).alias(f.name) for f in schemas.SHOP_EVENT.fields]
     whole = parsed_objects(first, []).where(F.col("_obj").isNotNull()).select(*fields)
