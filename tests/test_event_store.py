@@ -45,10 +45,10 @@ def test_unique_events_start_where_asked(spark, tmp_path):
     assert {r["uid"] for r in got.collect()} == {"new", "other"}
 
 
-def test_messages_share_a_bounded_number_of_states(spark, tmp_path):
+def test_messages_and_users_share_a_bounded_number_of_states(spark, tmp_path):
     _deliveries(spark, str(tmp_path), [(0, 0, '{"uid":"a"}')])
     messages = table_stream(spark, str(tmp_path), "shop_messages", schemas.MESSAGE)
-    for events in (shop_stream.unique_events(messages),):
+    for events in (shop_stream.unique_events(messages), shop_stream.abandoned_carts(messages)):
         plan = events._jdf.queryExecution().analyzed().toString()
         assert re.search(r"FlatMapGroupsInPandasWithState .*?, \[share#", plan)
 

@@ -12,9 +12,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ def item_counts(messages: DataFrame) -> DataFrame:
 
 # How long after its last delivery a message is remembered, in arrival time.
 REMEMBERED = "1 day"
-# Messages share their state in so many groups: a call for each would take far longer than its work.
+# Messages, and users, share their state in so many groups: a call for each would take far longer than its work.
 STATE_GROUPS = 2**12
 
 
@@ -132,46 +134,58 @@ def unique_events(messages: DataFrame, remembered: str = REMEMBERED) -> DataFram
 
 # How long after putting an item into the cart a user has to buy something.
 CART_MS = 24 * 3_600_000
-CART_STATE = "items array<string>, times array<long>, buys array<long>"
+CART_MOVES = ["uid", "event_type", "item_id", "timestamp"]
+CART_STATE = "uids array<string>, types array<string>, items array<string>, times array<long>"
 
 
-def _needed_buys(buys: np.ndarray) -> np.ndarray:
+def _needed_buys(buys: Iterable[int]) -> list[int]:
     """Sorted purchase times without those whose neighbours are a day apart at most.
 
     Any cart that such a purchase settles is settled by the next one too, so two or three a day are kept.
     """
     kept: list[int] = []
-    for time in np.unique(buys):
+    for time in sorted(set(buys)):
         while len(kept) > 1 and time - kept[-2] <= CART_MS:
             kept.pop()
-        kept.append(int(time))
-    return np.array(kept, np.int64)
+        kept.append(time)
+    return kept
 
 
-def _open_carts(carts: pd.DataFrame, buys: np.ndarray) -> pd.DataFrame:
-    """Distinct ``item_id`` and ``cart_ts`` without a purchase within a day from then on."""
-    carts = carts.drop_duplicates()
-    following = np.append(buys, np.iinfo(np.int64).max)[np.searchsorted(buys, carts["cart_ts"])]
-    return carts[following > carts["cart_ts"] + CART_MS]
+def _open_carts(carts: Iterable[tuple[str, int]], buys: list[int]) -> set[tuple[str, int]]:
+    """Distinct items and cart times without a purchase within a day from then on."""
+    ends = [*buys, math.inf]
+    return {(item, time) for item, time in carts if ends[bisect_left(ends, time)] > time + CART_MS}
 
 
 def _watch_carts(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A user's carts whose day has passed without a purchase; the state holds open carts and recent purchases."""
+    """Carts of a group of users whose day has passed without a purchase; the state holds open carts and recent purchases."""
     now = state.getCurrentWatermarkMs()
-    items, times, buys = state.get if state.exists else ([], [], [])
-    carts, buys = pd.DataFrame({"item_id": pd.Series(items, dtype=object), "cart_ts": pd.Series(times, dtype="int64")}), np.array(buys, np.int64)
+    carts: defaultdict[str, set[tuple[str, int]]] = defaultdict(set)
+    buys: defaultdict[str, list[int]] = defaultdict(list)
+    if state.exists:
+        for uid, kind, item, time in zip(*state.get):
+            carts[uid].add((item, time)) if kind == "cart" else buys[uid].append(time)
     for frame in () if state.hasTimedOut else rows:
-        buys = _needed_buys(np.append(buys, frame.loc[frame["event_type"] == "buy", "timestamp"].to_numpy(np.int64)))
-        # A cart whose day is over has been decided on; this is a repeated or very late message.
-        new = frame[(frame["event_type"] == "cart") & (frame["timestamp"] + CART_MS >= now)]
-        carts = _open_carts(pd.concat([carts, new[["item_id", "timestamp"]].set_axis(["item_id", "cart_ts"], axis=1)]), buys)
-    over = carts["cart_ts"] + CART_MS < now
-    if over.any():
-        yield carts[over].assign(uid=key[0])[["uid", "item_id", "cart_ts"]]
-    carts, buys = _open_carts(carts[~over], buys), buys[buys + CART_MS >= now]
-    if len(carts) or len(buys):
-        state.update((carts["item_id"].tolist(), carts["cart_ts"].tolist(), buys.tolist()))
-        state.setTimeoutTimestamp(max(now, int(min([*carts["cart_ts"], *buys])) + CART_MS) + 1)
+        for uid, kind, item, time in zip(*(frame[c].tolist() for c in CART_MOVES)):
+            if kind == "buy":
+                buys[uid].append(time)
+            # A cart whose day is over has been decided on; this is a repeated or very late message.
+            elif time + CART_MS >= now:
+                carts[uid].add((item, time))
+    over, kept = [], []
+    for uid in carts.keys() | buys.keys():
+        needed = _needed_buys(buys[uid])
+        for item, time in _open_carts(carts[uid], needed):
+            if time + CART_MS < now:
+                over.append((uid, item, time))
+            else:
+                kept.append((uid, "cart", item, time))
+        kept += [(uid, "buy", None, time) for time in needed if time + CART_MS >= now]
+    if over:
+        yield pd.DataFrame(over, columns=["uid", "item_id", "cart_ts"])
+    if kept:
+        state.update(tuple(map(list, zip(*kept))))
+        state.setTimeoutTimestamp(max(now, min(time for *_, time in kept) + CART_MS) + 1)
     elif state.exists:
         state.remove()
 
@@ -186,6 +200,7 @@ def abandoned_carts(messages: DataFrame, lateness: str = DEFAULT_WATERMARK) -> D
     events = decode_messages(messages.withWatermark("kafka_ts", lateness), schemas.SHOP_EVENT, ("kafka_ts",))
     known = F.col("uid").isNotNull() & F.col("timestamp").isNotNull()
     moves = events.where(known & ((F.col("event_type") == "buy") | ((F.col("event_type") == "cart") & F.col("item_id").isNotNull())))
-    return moves.select("uid", "event_type", "item_id", "timestamp", "kafka_ts").groupBy("uid").applyInPandasWithState(
+    share = F.pmod(F.xxhash64("uid"), F.lit(STATE_GROUPS)).alias("share")
+    return moves.select(*CART_MOVES, "kafka_ts", share).groupBy("share").applyInPandasWithState(
         _watch_carts, "uid string, item_id string, cart_ts long", CART_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
