@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from visitlens.operators import classifier as clf
 from visitlens.operators import features as ops
 from visitlens.operators import matrix as mx
+from visitlens.operators.common import dense_rows, slices
 from visitlens.operators.stages import DomainBagger, DomainClassifier, visit_rows
 from visitlens.operators.weblogs import domain_bags, flatten_visits, weblog_rejects
 from visitlens.plans import classifier as jobs
@@ -163,3 +165,9 @@ def test_wide_rows_are_not_shuffled(spark):
     assert {tuple(r) for r in wide.collect()} == {("u1", 3, 0), ("u2", 0, 4), ("u3", 0, 0)}
     plan = wide._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("MapInArrow") and "pivotfirst" not in plan
+
+
+def test_dense_rows_are_made_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"p": [[1], [], [0, 2]], "n": [[5], [], [7, 8]]})
+    parts = [dense_rows(b.column("p"), b.column("n"), 3).tolist() for b in slices([batch], 2)]
+    assert parts == [[[0, 5, 0], [0, 0, 0]], [[7, 0, 8]]]
