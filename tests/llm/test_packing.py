@@ -6,9 +6,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from visitlens.llm import packing
 from visitlens.llm.packing import pack_documents, packed_documents
 
 LONG = " ".join(f"word{i} Ünïté's 12:30 x" for i in range(3000))
@@ -56,3 +58,17 @@ def test_all_documents_are_packed(spark, sf001):
     assert got.groupby("doc_id")["length"].sum().equals(got.groupby("doc_id")["doc_tokens"].first().rename("length"))
     sizes = got.groupby("sequence_id")["length"].sum()
     assert (sizes < 2048).sum() <= 11 and got["doc_id"].nunique() == spark.read.parquet(f"{sf001}/documents.parquet").count()
+
+
+def test_words_are_tokenised_once_whatever_their_case(tokenizer):
+    model = Tokenizer.from_str(tokenizer)
+    texts = ["Harbour HARBOUR harbour*** (Harbour)", "H\u0331at J\u030cET Ünï ÜNÏ I\u0307 DON'T 5%%% A_B"]
+
+    class Shared:
+        value = tokenizer
+
+    batch = pa.RecordBatch.from_pydict({"row": [0, 1], "doc_id": [0, 1], "text": texts})
+    found = [ids for part in packing._tokenise(Shared, 1, "<u4")(iter([batch])) for ids in part.column("ids").to_pylist()]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[*model.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    known = packing._model(tokenizer)[2]
+    assert "harbour" in known and not known.keys() & {"Harbour", "HARBOUR"}

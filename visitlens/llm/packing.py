@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +32,7 @@ from visitlens.llm.words import slices
 from visitlens.session import fresh_path
 
 SEQUENCE = 2048
-MARKS = ".,;:!?"
+MARKS = ".,;:!?*#$%&|<>()\""
 END = 1  # token behind each document
 SPREAD = 64  # ranks are counted in so many groups for each length, as many documents may share a length
 KNOWN_WORDS = 1_000_000  # words whose tokens a worker remembers, about
@@ -54,6 +55,18 @@ def _model(tokenizer: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
     return model, ends, {}
 
 
+def ignores_case(model: Tokenizer) -> bool:
+    """Whether a tokenizer takes A-Z as a-z."""
+    ordinary = [t for t in model.get_added_tokens_decoder().values() if not t.special]  # found before letters change
+    return not ordinary and model.normalizer is not None and model.normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+
+
+def _lower(texts: pa.Array) -> pa.Array:
+    """Texts with A-Z as a-z, so that fewer words differ. Texts with an accent apart behind a capital stay, as
+    some small letters join with accents that their capitals don't join with."""
+    return pc.if_else(pc.match_substring_regex(texts, r"[A-Z]\p{M}"), texts, pc.ascii_lower(texts))
+
+
 def _parts(word: str) -> list[str]:
     """A word and the marks behind it, which share no token."""
     stem = word.rstrip(MARKS)
@@ -87,18 +100,23 @@ def _tokenise(tokenizer: Broadcast, end: int, kind: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, ends, known = _model(tokenizer.value)
         last = np.array(end, kind).tobytes()
+        caseless = ignores_case(model)
         for batch in slices(batches, "text"):
-            texts = pc.ascii_split_whitespace(pc.fill_null(batch.column("text"), ""))
+            texts = pc.fill_null(batch.column("text"), "")
+            texts = pc.ascii_split_whitespace(_lower(texts) if caseless else texts)
             words = texts.flatten().dictionary_encode()
             kinds = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            new = {w: _parts(w) for w in kinds if w not in known}
-            known.update(_learn(model, ends, list({p for parts in new.values() for p in parts} - known.keys()), kind))
+            found = [*map(known.get, kinds)]
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            new = {kinds[i]: _parts(kinds[i]) for i in gaps}
+            known.update(_learn(model, ends, list({p for parts in new.values() for p in parts if p not in known}), kind))
             known.update((w, b"".join(known[p] for p in parts)) for w, parts in new.items() if len(parts) > 1)
-            parts = pa.array([*map(known.__getitem__, kinds), last], pa.large_binary())
+            for i in gaps:
+                found[i] = known[kinds[i]]
+            parts = pa.array([*found, last], pa.large_binary())
             if len(known) > KNOWN_WORDS:
-                frequent = {w: known[w] for w in kinds}
                 known.clear()
-                known.update(frequent)
+                known.update(zip(kinds, found))
             # The end counts as one more word of each text; all words' ids one after another are the ids of all texts.
             stops = np.cumsum(pc.list_value_length(texts).to_numpy(zero_copy_only=False))
             order = np.insert(words.indices.to_numpy(zero_copy_only=False), stops, len(kinds))
