@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,17 @@ def test_scores_follow_counts(spark, docs, none, monkeypatch):
     assert language_model.score_texts(docs, none).where("n_known > 0").count() == 0
 
 
+def test_counts_travel_as_one_row_for_each_segment():
+    texts = [" ".join(f"w{i * k % 997}" for k in range(300)) for i in range(200)] + [None, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    rows = pa.Table.from_batches(language_model._count(2, 5)(iter([batch])))
+    assert rows.num_rows == len(set(zip(rows["segment"].to_pylist(), rows["pair"].to_pylist()))) <= 2 * 2 * 5
+    words = Counter(w for t in texts for w in [*(t or "").split(), None])
+    counts = [n for r in rows.to_pylist() if not r["pair"] for n in r["n"]]
+    assert sorted(counts) == sorted(words.values())
+    assert sum(n for r in rows.to_pylist() if r["pair"] for n in r["n"]) == sum(counts)
+
+
 def test_pairs_seen_once_count(spark):
     rows = [(1, "rare pair"), (2, "common " * 2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

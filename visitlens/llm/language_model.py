@@ -11,7 +11,8 @@ cut into classes by word, as many classes are broadcast at once as a set number
 and each text's score is the sum of what these slices add, however large the corpus.
 
 Counts are shuffled once: a class is cut further into segments by the hash of the pair, and the
-task that gets all counts of a segment sums them up and fills the segment's own filter.
+task that gets all counts of a segment sums them up and fills the segment's own filter. They
+travel as lists, one row for each segment and part of the corpus, not one for each pair.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,16 +59,23 @@ def _segment(grams: np.ndarray, classes: int, segments: int) -> np.ndarray:
 
 
 def _count(classes: int, segments: int):
+    """Counts of words and of pairs, in one row for each segment that a few million tokens have."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for pair, parts in ((False, held), (True, [_pairs(x) for x in held])):
-                gram, n = np.unique(np.concatenate(parts), return_counts=True)
-                for a in range(0, len(gram), 100_000):
-                    own = gram[a : a + 100_000]
-                    columns = [_segment(own, classes, segments), own.view(np.int64), np.full(len(own), pair), n[a : a + 100_000]]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["segment", "gram", "pair", "n"])
+            for pair in (False, True):
+                grams, n = np.unique(np.concatenate([_pairs(x) for x in held] if pair else held), return_counts=True)
+                segment = _segment(grams, classes, segments)
+                order = np.argsort(segment)
+                segment = segment[order]
+                starts = np.flatnonzero(np.diff(segment, prepend=-1))
+                lists = [pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), x[order]) for x in (grams.view(np.int64), n.astype(np.int32))]
+                columns = [pa.array(segment[starts]), pa.array(np.full(len(starts), pair)), *lists]
+                rows = pa.RecordBatch.from_arrays(columns, ["segment", "pair", "grams", "n"])
+                step = 1 + 100_000 * len(starts) // len(order)
+                yield from (rows.slice(a, step) for a in range(0, len(starts), step))
 
         for batch in slices(batches, "text"):
             held.append(_tokens(batch.column("text"))[0])
@@ -85,23 +93,23 @@ def _places(grams: np.ndarray, level: int, sizes: np.ndarray) -> list[np.ndarray
     return [(mix(grams, 100 * level + k) % sizes.astype(np.uint64)).astype(np.int64) for k in range(PROBES)]
 
 
-def _fill(rows: pd.DataFrame) -> pd.DataFrame:
+def _fill(rows: pa.Table) -> pa.Table:
     """One segment of the model: its words with their counts, and a filter with every pair at every level up to its own."""
 
-    def summed(own: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        grams, which = np.unique(own["gram"].to_numpy().view(np.uint64), return_inverse=True)
-        return grams, np.bincount(which, own["n"], len(grams)).astype(np.int64)
+    def summed(own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        grams, which = np.unique(pc.list_flatten(own["grams"]).to_numpy().view(np.uint64), return_inverse=True)
+        return grams, np.bincount(which, pc.list_flatten(own["n"]).to_numpy(), len(grams)).astype(np.int64)
 
-    words, counts = summed(rows[~rows["pair"]])
-    pairs, n = summed(rows[rows["pair"]])
+    words, counts = summed(rows.filter(pc.invert(rows["pair"])))
+    pairs, n = summed(rows.filter(rows["pair"]))
     levels = np.where(n < 2, 1, np.floor(np.log(np.maximum(n, 2) / 2) / np.log(STEP) + 1e-9) + 2)
     bits = np.zeros(-(-int(levels.sum()) * BITS_EACH // 8) * 8 or 8, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
         own = pairs[levels >= level]
         for at in _places(own, level, np.full(len(own), len(bits))):
             bits[at] = 1
-    row = (rows["segment"].iloc[0], words.tobytes(), counts.tobytes(), np.packbits(bits).tobytes(), counts.sum(), len(words))
-    return pd.DataFrame([row], columns=["segment", "words", "counts", "bits", "total", "kinds"])
+    row = {"segment": rows["segment"][0].as_py(), "words": words.tobytes(), "counts": counts.tobytes(), "bits": np.packbits(bits).tobytes()}
+    return pa.Table.from_pylist([row | {"total": int(counts.sum()), "kinds": len(words)}])
 
 
 def _pair_counts(grams: np.ndarray, segment: np.ndarray, filters: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
@@ -187,9 +195,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     expected = (training.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES
     classes = min(int(LOW) + 1, 1 + expected * BITS_EACH // 2 // SLICE_BYTES)
     segments = 1 + expected // classes // SEGMENT_PAIRS
-    grams = training.select("text").mapInArrow(_count(classes, segments), "segment long, gram long, pair boolean, n long")
+    grams = training.select("text").mapInArrow(_count(classes, segments), "segment long, pair boolean, grams array<long>, n array<int>")
     kinds = "segment long, words binary, counts binary, bits binary, total long, kinds long"
-    grams.groupBy("segment").applyInPandas(_fill, kinds).write.parquet(f"{path}/model")
+    grams.groupBy("segment").applyInArrow(_fill, kinds).write.parquet(f"{path}/model")
     model = spark.read.schema(kinds).parquet(f"{path}/model")
     bytes_held = F.sum(F.length("words") + F.length("counts") + F.length("bits"))
     per_class = model.groupBy(F.floor(F.col("segment") / segments).alias("class")).agg(bytes_held, F.sum("total"), F.sum("kinds")).collect()
