@@ -45,6 +45,24 @@ def test_a_heavy_user_is_summed_up_before_any_sort(spark):
     assert tuple(credit) == ("d2", 1, 1, 7)
 
 
+def test_sessions_go_on_from_block_to_block(spark):
+    """Made-up visits: a day without a pause, repeated rows, one session on either side of midnight, rows without user or time."""
+    day = 24 * 60 * MINUTE
+    rows = [("long", k * 30 * MINUTE, "xyz"[k % 3]) for k in range(48)] + [("late", day - 1, "b"), ("late", day - 1, "a"), ("late", day + 30 * MINUTE, "a")]
+    rows += [("early", -1, "n"), ("early", 0, "m"), ("early", 0, "m"), (None, 5, "x"), ("none", None, "x"), ("blank", 7, None)]
+    got = visit_sessions(spark.createDataFrame(rows, VISITS))
+    assert {tuple(r) for r in got.collect()} == {
+        ("long", 0, 47 * 30 * MINUTE, 48, 3, "x"), ("late", day - 1, day - 1, 2, 2, "a"), ("late", day + 30 * MINUTE, day + 30 * MINUTE, 1, 1, "a"),
+        ("early", -1, 0, 3, 2, "n"), ("blank", 7, 7, 1, 1, None),
+    }
+
+
+def test_complete_sessions_are_not_shuffled_again(spark):
+    plan = visit_sessions(spark.createDataFrame(_visits(6), VISITS))._jdf.queryExecution().executedPlan().toString()
+    complete = [line for line in plan.splitlines() if line.startswith("   :")]  # the first part of the union
+    assert complete and not any("Exchange" in line for line in complete)
+
+
 def test_purchases_go_to_the_last_visited_domain(spark):
     visits = _visits(2)
     rng = random.Random(3)

Find sessions within blocks of time before shuffling them (visit_sessions)

Symptom: Grouping visits into sessions shuffled many times what it read: 316 MB for 0.02 GB of web logs.
Evidence: All visits were shuffled by user, stretch and domain, joined with their session's start, and shuffled twice more to count domains, though few sessions reach beyond some hours.
Fix: A task gets a user's visits of a quarter of a day and completes the sessions in it. Only sessions that reach the edge of their block are shuffled again and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 526 s, shuffle 3.77 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 246 MB; at 6 GB of input CPU 1913 -> 1769 s, shuffle 22.99 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 336 -> 554 MB; with hot keys, at 1 GB of input CPU 505 -> 578 s, shuffle 3.77 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 246 MB.

@@ -1,50 +1,74 @@
 """Visits in time order: sessions and the visit that a purchase is credited to.
 
 One user may hold a large part of all visits, so nothing here sorts a user's visits in one
-task. Visits are first summed up per user and short stretch of time; how many such sums a
-user has depends on the length of the log, not on how often the user clicks.
+task. Tasks get blocks of time of a user and sum visits up before they put them in order; only
+what passes from one block to the next is shuffled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitlens.functions.clock import MS_PER_HOUR
 
 SESSION_GAP_MS = 1_800_000
+BLOCK_STRETCHES = 12  # a quarter of a day for pauses of half an hour
+
+
+def _session(first: str, last: str, domain: str, in_order: WindowSpec, gap_ms: int) -> Column:
+    """``start_ts`` and ``entry_domain`` of the session that each row belongs to; a row spans the time from ``first`` to ``last``."""
+    before = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = before.isNull() | (F.col(first) - before > gap_ms)
+    entry = F.struct(F.col(first).alias("start_ts"), F.col(domain).alias("entry_domain"))
+    return F.last(F.when(begins, entry), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def visit_sessions(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of ``(uid, timestamp, domain)`` visits: a longer pause than ``gap_ms`` ends one.
 
-    Visits within one stretch of ``gap_ms`` always belong together, so only the first and last
-    visit of each stretch decide where sessions begin. ``entry_domain`` is the domain of the
-    first visit, the least one if several share its time.
+    Visits within one stretch of ``gap_ms`` always belong together. A task gets all visits of a
+    user in a block of some stretches and finds the sessions among them. Only a session that
+    reaches the first or last stretch of its block can go on in the next one, so only these are
+    shuffled again and joined. ``entry_domain`` is the domain of the first visit, the least one
+    if several share its time.
     """
-    stretch = F.floor(F.col("timestamp") / gap_ms).alias("_stretch")
-    # Read twice below: for the bounds of the sessions and for what lies in them.
-    domains = (
-        visits.groupBy("uid", stretch, "domain")
-        .agg(F.count("*").alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    stretch = lambda time: F.floor(F.col(time) / gap_ms)
+    # Sums take several times the memory of the shuffled visits, so small partitions aren't merged by their shuffled size.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = (
+        visits.withColumn("_stretch", stretch("timestamp"))
+        .where("uid IS NOT NULL AND _stretch IS NOT NULL")
+        .withColumn("_block", F.floor(F.col("_stretch") / BLOCK_STRETCHES))
+        .repartition(tasks, "uid", "_block")
+        .groupBy("uid", "_block", "_stretch", "domain")
+        .agg(F.count("*").alias("visits"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("end_ts"))
+    )
+    block = Window.partitionBy("uid", "_block")
+    placed = sums.withColumn("_session", _session("_first", "end_ts", "domain", block.orderBy("_first", "domain"), gap_ms)).select("*", "_session.*")
+    goes_on = F.max(F.when(F.pmod("_stretch", F.lit(BLOCK_STRETCHES)) == BLOCK_STRETCHES - 1, F.col("start_ts"))).over(block)
+    is_open = (F.pmod(stretch("start_ts"), F.lit(BLOCK_STRETCHES)) == 0) | F.col("start_ts").eqNullSafe(goes_on)
+    session = ["uid", "start_ts", "entry_domain"]
+    totals = [F.max("end_ts").alias("end_ts"), F.sum("visits").alias("visits")]
+    # A row for each complete session, and one for each domain of the others. Read for both below.
+    parts = (
+        placed.withColumn("_open", is_open)
+        .groupBy("_block", *session, "_open", "domain").agg(*totals)
+        .groupBy("_block", *session, "_open", F.when(F.col("_open"), F.col("domain")).alias("domain")).agg(*totals, F.count("*").alias("domains"))
         .checkpoint(eager=True)
     )
-    stretches = domains.groupBy("uid", "_stretch").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    in_order = Window.partitionBy("uid").orderBy("_stretch")
-    pause = F.col("_first") - F.lag("_last").over(in_order)
-    begins = F.when(pause.isNull() | (pause > gap_ms), F.col("_first"))
-    placed = stretches.select("uid", "_stretch", F.last(begins, ignorenulls=True).over(in_order).alias("start_ts"))
-    per_domain = (
-        domains.join(placed, ["uid", "_stretch"])
-        .groupBy("uid", "start_ts", "domain")
-        .agg(F.sum("_n").alias("_n"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    edges = parts.where("_open")
+    in_order = Window.partitionBy("uid").orderBy("start_ts")
+    joined = edges.groupBy(*session).agg(F.max("end_ts").alias("end_ts")).select(
+        "uid", "start_ts", _session("start_ts", "end_ts", "entry_domain", in_order, gap_ms).alias("_session")
     )
-    return per_domain.groupBy("uid", "start_ts").agg(
-        F.max("_last").alias("end_ts"),
-        F.sum("_n").alias("visits"),
-        F.count("*").alias("domains"),
-        F.min(F.struct("_first", "domain"))["domain"].alias("entry_domain"),
+    across = (
+        edges.drop("entry_domain").join(joined, ["uid", "start_ts"]).select("uid", "_session.*", "domain", "end_ts", "visits")
+        .groupBy(*session, "domain").agg(*totals)
+        .groupBy(*session).agg(*totals, F.count("*").alias("domains"))
     )
+    columns = ["uid", "start_ts", "end_ts", "visits", "domains", "entry_domain"]
+    return parts.where("NOT _open").select(columns).unionByName(across.select(columns))
 
 
 def purchase_attribution(visits: DataFrame, purchases: DataFrame, block_ms: int = MS_PER_HOUR) -> DataFrame:
