@@ -78,17 +78,18 @@ def purchase_attribution(visits: DataFrame, purchases: DataFrame, block_ms: int
     the purchase counts as before it; if several visits share the latest time, the least domain
     gets the credit. Purchases without an earlier visit are credited to a null domain.
 
-    Visits and purchases are summed up per user and millisecond. Within each block of time the
-    last visit is carried forward to the purchases, and what a block ends with is carried to
-    later blocks. So a task sorts at most one block of a user, or one row for each domain and
-    block of a user.
+    A task gets all visits and purchases of a user in a block of time and sums them up per
+    millisecond. Within each block the last visit is carried forward to the purchases, and what a
+    block ends with is carried to later blocks. So a task sorts at most one block of a user, or
+    one row for each domain and block of a user.
     """
     moments = (
         visits.select("uid", "timestamp", "domain", F.lit(0).alias("_n"), F.lit(None).cast("bigint").alias("_price"))
         .unionByName(purchases.select("uid", "timestamp", F.lit(None).cast("string").alias("domain"), F.lit(1).alias("_n"), F.col("item_price").alias("_price")))
-        .groupBy("uid", "timestamp")
-        .agg(F.min("domain").alias("domain"), F.sum("_n").alias("_n"), F.sum("_price").alias("_price"))
         .withColumn("_block", F.floor(F.col("timestamp") / block_ms))
+        .repartition("uid", "_block")
+        .groupBy("uid", "_block", "timestamp")
+        .agg(F.min("domain").alias("domain"), F.sum("_n").alias("_n"), F.sum("_price").alias("_price"))
     )
     in_block = Window.partitionBy("uid", "_block").orderBy("timestamp")
     carried = moments.select(
